@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import customers, sales
+from shoplens.operators import catalog as catalog_ops
+from shoplens.operators import customers, delivery, orders, purchasing, sales, staff
 from shoplens.sources.tables import Tables
 
 # The business day the reports and change jobs are run for.
@@ -90,3 +92,167 @@ def customer_search(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_recent_orders(spark: SparkSession, path: str) -> DataFrame:
     return customers.customer_recent_orders(_t(spark, path), n=10)
+
+
+# --- catalogue and inventory -------------------------------------------------
+
+CATALOG_SEARCH, CATALOG_CATEGORY = "oak", "living room"
+PRODUCT_SEARCH = "chair"
+SUPPLIER_SEARCH = "workshop"
+PURCHASE_STATE, PURCHASE_SEARCH = "pending", "1"
+
+
+def catalog(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.catalog(_t(spark, path), CATALOG_SEARCH, CATALOG_CATEGORY)
+
+
+def product_search(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.product_search(_t(spark, path), PRODUCT_SEARCH, "")
+
+
+def categories(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.categories(_t(spark, path))
+
+
+def price_extremes(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.price_extremes(_t(spark, path))
+
+
+def inventory_status(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.inventory_status(_t(spark, path))
+
+
+def inventory_summary(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.inventory_summary(_t(spark, path))
+
+
+def inventory_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return catalog_ops.inventory_by_category(_t(spark, path))
+
+
+# --- suppliers and restocking ------------------------------------------------
+
+def supplier_search(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.supplier_search(_t(spark, path), SUPPLIER_SEARCH)
+
+
+def supplier_stats(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.supplier_stats(_t(spark, path))
+
+
+def supplier_products(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.supplier_products(_t(spark, path))
+
+
+def recent_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.recent_suppliers(_t(spark, path), AS_OF, 30)
+
+
+def purchase_search(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.purchase_search(_t(spark, path), PURCHASE_STATE, PURCHASE_SEARCH)
+
+
+def purchase_details(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.purchase_details(_t(spark, path))
+
+
+def reconcile_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return purchasing.reconcile_purchases(_t(spark, path))
+
+
+# --- orders ------------------------------------------------------------------
+
+ORDER_STATUS, ORDER_SEARCH = "Completed", "an"
+ORDER_CATEGORY = "bedroom"
+EMPLOYEE_SEARCH = "an"
+COURIER_ID = 4
+
+
+def order_search(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_search(_t(spark, path), ORDER_STATUS, ORDER_SEARCH)
+
+
+def order_search_summary(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_search_summary(_t(spark, path), ORDER_STATUS, ORDER_SEARCH)
+
+
+def order_line_details(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_line_details(_t(spark, path))
+
+
+def order_details(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_details(_t(spark, path))
+
+
+def payment_details(spark: SparkSession, path: str) -> DataFrame:
+    return orders.payment_details(_t(spark, path))
+
+
+def orders_in_category(spark: SparkSession, path: str) -> DataFrame:
+    return orders.orders_in_category(_t(spark, path), ORDER_CATEGORY)
+
+
+def owned_by(spark: SparkSession, path: str) -> DataFrame:
+    """Orders and payments of every customer who sent a form as a customer."""
+    t = _t(spark, path)
+    senders = t.form_submissions.filter(F.col("actor_role") == "customer").select(
+        F.col("actor_id").alias("customer_id")).distinct()
+    return orders.owned_by(t, senders)
+
+
+def lookup_submitted_orders(spark: SparkSession, path: str) -> DataFrame:
+    return orders.lookup_submitted_orders(_t(spark, path))
+
+
+def reconcile_payments(spark: SparkSession, path: str) -> DataFrame:
+    return orders.reconcile_payments(_t(spark, path))
+
+
+# --- staff and delivery ------------------------------------------------------
+
+def employee_assignments(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_assignments(_t(spark, path))
+
+
+def employee_performance(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_performance(_t(spark, path))
+
+
+def employee_stats(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_stats(_t(spark, path))
+
+
+def employee_search(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_search(_t(spark, path), EMPLOYEE_SEARCH)
+
+
+def employee_order_counts(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_order_counts(_t(spark, path), EMPLOYEE_SEARCH)
+
+
+def employee_recent_orders(spark: SparkSession, path: str) -> DataFrame:
+    return staff.employee_recent_orders(_t(spark, path), n=10)
+
+
+def sales_staff(spark: SparkSession, path: str) -> DataFrame:
+    return staff.sales_staff(_t(spark, path))
+
+
+def name_directory(spark: SparkSession, path: str) -> DataFrame:
+    return staff.name_directory(_t(spark, path))
+
+
+def delivery_queue(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.delivery_queue(_t(spark, path))
+
+
+def courier_worklist(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.courier_worklist(_t(spark, path))
+
+
+def delivery_details(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.delivery_details(_t(spark, path), COURIER_ID)
+
+
+def courier_stats(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.courier_stats(_t(spark, path))
