@@ -119,7 +119,7 @@ def parse_int(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """A real calendar date written exactly as YYYY-MM-DD, else NULL."""
     s = col_or_name(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -136,7 +136,7 @@ def only_letters_and_spaces(c: Column | str) -> Column:
 
 def only_digits(c: Column | str) -> Column:
     """After stripping, only decimal digits (any script, as Python's isdigit)."""
-    return strip(c).rlike(r"(?U)^\d+$")
+    return strip(c).rlike(r"^\p{Nd}+$")
 
 
 def role_of(position: Column | str) -> Column:

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog as catalog_ops
-from shoplens.operators import customers, delivery, orders, purchasing, sales, staff
+from shoplens.operators import customers, delivery, orders, purchasing, quality, sales, staff
+from shoplens.session import new_folder
 from shoplens.sources.tables import Tables
 
-# The business day the reports and change jobs are run for.
+# The business day the reports are run for.
 AS_OF = dt.date(2025, 12, 31)
+# The business day the change forms are applied on (the day after the log ends).
+FORMS_AS_OF = dt.date(2026, 1, 1)
 # Date range of the products-sold report.
 SOLD_FROM, SOLD_TO = "2025-01-01", "2025-06-30"
 # Search arguments of the search jobs.
@@ -256,3 +259,42 @@ def delivery_details(spark: SparkSession, path: str) -> DataFrame:
 
 def courier_stats(spark: SparkSession, path: str) -> DataFrame:
     return delivery.courier_stats(_t(spark, path))
+
+
+# --- requests and validation -------------------------------------------------
+
+def ingest_form_submissions(spark: SparkSession, path: str) -> DataFrame:
+    """Typed request tables per form plus a quarantine, written to a new folder;
+    returns the per-submission summary read back from what was written."""
+    from shoplens.plans.ingest import write_form_requests
+
+    t = _t(spark, path)
+    return write_form_requests(t.form_submissions, new_folder(spark, "form-requests"))
+
+
+def validate_customers(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_customers(_t(spark, path))
+
+
+def validate_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_suppliers(_t(spark, path))
+
+
+def validate_employees(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_employees(_t(spark, path), AS_OF)
+
+
+def validate_products(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_products(_t(spark, path))
+
+
+def validate_payments(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_payments(_t(spark, path), FORMS_AS_OF)
+
+
+def validate_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_purchases(_t(spark, path), FORMS_AS_OF)
+
+
+def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.constraint_violations(_t(spark, path))
