@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog as catalog_ops
-from shoplens.operators import customers, delivery, orders, purchasing, quality, sales, staff
-from shoplens.session import new_folder
+from shoplens.operators import (
+    carts, customers, delivery, fulfilment, orders, purchasing, quality, records, restocking, sales, staff, stock,
+)
+from shoplens.plans.changes import run_change
+from shoplens.session import new_folder, work_dir
+from shoplens.sources import io
+from shoplens.sources.schemas import SHOP_TABLES
 from shoplens.sources.tables import Tables
 
 # The business day the reports are run for.
@@ -298,3 +303,132 @@ def validate_purchases(spark: SparkSession, path: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
     return quality.constraint_violations(_t(spark, path))
+
+
+# --- carts and stock ---------------------------------------------------------
+
+STOCK_SINCE = dt.date(2025, 7, 1)
+
+
+def build_carts(spark: SparkSession, path: str) -> DataFrame:
+    return carts.build_carts(_t(spark, path).cart_events)
+
+
+def price_carts(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return carts.price_carts(carts.build_carts(t.cart_events), t)
+
+
+def apply_stock_movements(spark: SparkSession, path: str) -> DataFrame:
+    """Replay movements since STOCK_SINCE; writes the updated products table."""
+    t = _t(spark, path)
+    return run_change(spark, "stock-movements", lambda: (
+        lambda report, products: (report, {"products": products}))(*stock.apply_stock_movements(t, STOCK_SINCE)))
+
+
+# --- bulk changes from the form log ------------------------------------------
+
+def _change(spark: SparkSession, path: str, name: str, fn, *args) -> DataFrame:
+    t = _t(spark, path)
+    return run_change(spark, name, lambda: fn(t, *args))
+
+
+def cancel_orders(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "cancel-orders", fulfilment.cancel_orders)
+
+
+def claim_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "claim-deliveries", fulfilment.claim_deliveries, FORMS_AS_OF)
+
+
+def update_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "update-deliveries", fulfilment.update_deliveries, FORMS_AS_OF)
+
+
+def update_order_status(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "order-status", fulfilment.update_order_status)
+
+
+def edit_orders(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "edit-orders", fulfilment.edit_orders)
+
+
+def add_payments(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "add-payments", fulfilment.add_payments, FORMS_AS_OF)
+
+
+def update_payments(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "update-payments", fulfilment.update_payments, FORMS_AS_OF)
+
+
+def void_orders_by_payment(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "void-orders", fulfilment.void_orders_by_payment)
+
+
+def create_staff_orders(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "staff-orders", fulfilment.create_staff_orders, FORMS_AS_OF)
+
+
+def checkout_orders(spark: SparkSession, path: str) -> DataFrame:
+    work_dir(spark)
+    return _change(spark, path, "checkout", fulfilment.checkout_orders, FORMS_AS_OF)
+
+
+def create_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "create-purchases", restocking.create_purchases, FORMS_AS_OF)
+
+
+def update_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "update-purchases", restocking.update_purchases, FORMS_AS_OF)
+
+
+def delete_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "delete-purchases", restocking.delete_purchases)
+
+
+def receive_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "receive-purchases", restocking.receive_purchases)
+
+
+def upsert_products(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "upsert-products", records.upsert_products, FORMS_AS_OF)
+
+
+def upsert_customers(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "upsert-customers", records.upsert_customers, FORMS_AS_OF)
+
+
+def upsert_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "upsert-suppliers", records.upsert_suppliers)
+
+
+def upsert_employees(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "upsert-employees", records.upsert_employees, FORMS_AS_OF)
+
+
+def delete_products(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "delete-products", records.delete_products)
+
+
+def delete_customers(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "delete-customers", records.delete_customers)
+
+
+def delete_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "delete-suppliers", records.delete_suppliers)
+
+
+def delete_employees(spark: SparkSession, path: str) -> DataFrame:
+    return _change(spark, path, "delete-employees", records.delete_employees)
+
+
+# --- loading and writing -----------------------------------------------------
+
+def load_shop_tables(spark: SparkSession, path: str) -> DataFrame:
+    return io.load_shop_tables(spark, path, "parquet", new_folder(spark, "shop-tables"))
+
+
+def write_shop_tables(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    frames = {name: t[name] for name in SHOP_TABLES}
+    return io.write_shop_tables(frames, new_folder(spark, "shop-tables"))
