@@ -24,6 +24,9 @@ DEFAULT_DAYS = 30
 
 def line_totals(t: Tables) -> DataFrame:
     """Per order id present in the lines: total, line count and units."""
+    shared = t.derived("line_totals")
+    if shared is not None:
+        return shared
     return (
         t.order_lines
         .groupBy("order_id")

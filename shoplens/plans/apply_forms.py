@@ -1,0 +1,72 @@
+"""Applying the whole form log to the shop tables.
+
+Forms are applied family by family in a fixed order, each family seeing the
+tables left by the ones before it: records (suppliers, products, customers,
+staff), then restocking, then new orders, then order and delivery changes,
+then payments. Within a family requests follow seq order. The tables after
+every family are checkpointed, so lineage stays short however many steps run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.operators import fulfilment, records, restocking
+from shoplens.sources.io import write_table_set
+from shoplens.sources.schemas import SHOP_TABLES
+from shoplens.sources.tables import Tables
+
+Step = tuple[str, Callable[[Tables], tuple[DataFrame, dict[str, DataFrame]]]]
+
+
+def steps(as_of: dt.date) -> list[Step]:
+    """The change jobs in the order they are applied."""
+    return [
+        ("supplier_upsert", records.upsert_suppliers),
+        ("supplier_delete", records.delete_suppliers),
+        ("product_upsert", lambda t: records.upsert_products(t, as_of)),
+        ("product_delete", records.delete_products),
+        ("customer_upsert", lambda t: records.upsert_customers(t, as_of)),
+        ("customer_delete", records.delete_customers),
+        ("employee_upsert", lambda t: records.upsert_employees(t, as_of)),
+        ("employee_delete", records.delete_employees),
+        ("add_purchase", lambda t: restocking.create_purchases(t, as_of)),
+        ("update_purchase", lambda t: restocking.update_purchases(t, as_of)),
+        ("delete_purchase", restocking.delete_purchases),
+        ("receive_purchase", restocking.receive_purchases),
+        ("checkout", lambda t: fulfilment.checkout_orders(t, as_of)),
+        ("staff_order", lambda t: fulfilment.create_staff_orders(t, as_of)),
+        ("cancel_order", fulfilment.cancel_orders),
+        ("order_status", fulfilment.update_order_status),
+        ("order_edit", fulfilment.edit_orders),
+        ("claim_delivery", lambda t: fulfilment.claim_deliveries(t, as_of)),
+        ("delivery_update", lambda t: fulfilment.update_deliveries(t, as_of)),
+        ("add_payment", lambda t: fulfilment.add_payments(t, as_of)),
+        ("update_payment", lambda t: fulfilment.update_payments(t, as_of)),
+        ("delete_payment", fulfilment.void_orders_by_payment),
+    ]
+
+
+def apply_form_submissions(t: Tables, as_of: dt.date, folder: str) -> DataFrame:
+    """Apply every change form; write the ten new tables and all outcomes to
+    ``folder`` as one table set; return the outcomes (seq, form, accepted,
+    reason, details as JSON of the job-specific outcome columns)."""
+    current = t
+    outcomes = []
+    for form, change in steps(as_of):
+        out, changed = change(current)
+        detail_cols = [c for c in out.columns if c not in ("seq", "accepted", "reason", "form")]
+        out = out.select("seq", F.lit(form).alias("form"), "accepted", "reason",
+                         F.to_json(F.struct(*detail_cols)).alias("details")).checkpoint(eager=True)
+        outcomes.append(out)
+        current = current.replace(**{name: df.checkpoint(eager=True) for name, df in changed.items()})
+    everything = outcomes[0]
+    for o in outcomes[1:]:
+        everything = everything.unionByName(o)
+    frames = {name: current[name] for name in SHOP_TABLES}
+    write_table_set({"outcomes": everything, **frames}, folder)
+    return t.spark.read.parquet(f"{folder}/outcomes")

@@ -432,3 +432,28 @@ def write_shop_tables(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     frames = {name: t[name] for name in SHOP_TABLES}
     return io.write_shop_tables(frames, new_folder(spark, "shop-tables"))
+
+
+# --- composite jobs ----------------------------------------------------------
+
+def order_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The wide order table, written by order month; returns it read back."""
+    from shoplens.plans.reports import write_order_facts
+
+    return write_order_facts(_t(spark, path), new_folder(spark, "order-facts"))
+
+
+def manager_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The manager's full report set in one run; returns the written set's manifest."""
+    from shoplens.plans.reports import write_manager_reports
+
+    return write_manager_reports(_t(spark, path), AS_OF, new_folder(spark, "manager-reports"),
+                                 sold_from=SOLD_FROM, sold_to=SOLD_TO)
+
+
+def apply_form_submissions(spark: SparkSession, path: str) -> DataFrame:
+    """Every change form applied to the shop tables; returns one outcome per submission."""
+    from shoplens.plans.apply_forms import apply_form_submissions as apply_all
+
+    work_dir(spark)
+    return apply_all(_t(spark, path), FORMS_AS_OF, new_folder(spark, "applied-forms"))

@@ -36,6 +36,7 @@ class Tables:
         self.path = path
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> "Tables":
@@ -62,3 +63,13 @@ class Tables:
         merged = dict(self._frames)
         merged.update(frames)
         return Tables(self.spark, self.path, self.fmt, merged)
+
+    def with_derived(self, **frames: DataFrame) -> "Tables":
+        """A bundle that also carries precomputed derived frames (such as
+        per-order line totals) for operators to reuse instead of recomputing."""
+        out = Tables(self.spark, self.path, self.fmt, self._frames)
+        out._derived = {**self._derived, **frames}
+        return out
+
+    def derived(self, name: str) -> DataFrame | None:
+        return self._derived.get(name)
