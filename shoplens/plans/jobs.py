@@ -457,3 +457,43 @@ def apply_form_submissions(spark: SparkSession, path: str) -> DataFrame:
 
     work_dir(spark)
     return apply_all(_t(spark, path), FORMS_AS_OF, new_folder(spark, "applied-forms"))
+
+
+# --- streams -----------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_folder(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def ingest_cart_events(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the cart log into the deduplicated event table; returns the table."""
+    from shoplens.streaming.ingest import ingest_cart_events as ingest
+
+    sink, checkpoint = _stream_folders(spark, "cart-events")
+    return ingest(spark, path, sink, checkpoint, file_glob="cart_events.parquet")
+
+
+def stream_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the cart log into live carts; returns the current carts."""
+    from shoplens.streaming.carts import stream_carts as run
+
+    sink, checkpoint = _stream_folders(spark, "live-carts")
+    return run(spark, path, sink, checkpoint, file_glob="cart_events.parquet")
+
+
+def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Stream sale and receipt lines into live stock levels since STOCK_SINCE."""
+    from shoplens.streaming.stock import stream_stock_levels as run
+
+    sink, checkpoint = _stream_folders(spark, "live-stock")
+    t = _t(spark, path)
+    return run(spark, t, path, sink, checkpoint, STOCK_SINCE, ("order_lines.parquet", "purchase_lines.parquet"))
+
+
+def stream_order_status(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the form log into live order state; returns the current state."""
+    from shoplens.streaming.order_status import stream_order_status as run
+
+    sink, checkpoint = _stream_folders(spark, "live-orders")
+    return run(spark, _t(spark, path), path, sink, checkpoint, file_glob="form_submissions.parquet")
