@@ -1,7 +1,10 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job with reference SQL returns exactly what the SQL returns, on the
+sf0.01 tables and on the small tables with NULLs and repeated log rows."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from shoplens.operators.reference_sql import reference_sql
@@ -9,14 +12,18 @@ from shoplens.plans import jobs
 from tests.compare import assert_same, duck
 
 SQL = reference_sql()
+_CONNECTIONS: dict[str, object] = {}
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def _con(path):
+    if path not in _CONNECTIONS:
+        _CONNECTIONS[path] = duck(path)
+    return _CONNECTIONS[path]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, con, SQL[name])
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    df = getattr(jobs, name)(spark, path)
+    assert_same(df, _con(path), SQL[name])
