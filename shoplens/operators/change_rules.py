@@ -58,10 +58,29 @@ def last_accepted(df: DataFrame, key: str, *values: str) -> DataFrame:
         key, *[F.col(f"_last.{v}").alias(v) for v in values])
 
 
-def running_last(value: Column, key: str) -> Column:
-    """The latest non-NULL ``value`` up to and including this request, per key in seq order."""
-    w = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(value, ignorenulls=True).over(w)
+def with_running_last(df: DataFrame, key: str, values: dict[str, Column], bucket_seqs: int = 1 << 14) -> DataFrame:
+    """Add, per row, the latest non-NULL of each value up to and including this
+    row, per key in seq order.
+
+    Two levels, as in ``exclusive_prefix_sums``: a window inside each seq range
+    of a key, and a carry of each earlier range's last value, so a key holding
+    a large share of all requests is never one window partition.
+    """
+    tagged = df.withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_seqs)))
+    inner = Window.partitionBy(key, "_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    for name, value in values.items():
+        tagged = tagged.withColumn(f"_v_{name}", value).withColumn(
+            f"_in_{name}", F.last(f"_v_{name}", ignorenulls=True).over(inner))
+    ends = tagged.groupBy(key, "_bucket").agg(*[
+        F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col("seq"))).alias(f"_t_{n}") for n in values])
+    outer = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(key, "_bucket", *[F.last(f"_t_{n}", ignorenulls=True).over(outer).alias(f"_c_{n}")
+                                          for n in values])
+    joined = tagged.join(carry, [key, "_bucket"], "left")
+    for name in values:
+        joined = joined.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col(f"_c_{name}")))
+    return joined.drop("_bucket", *[f"_{p}_{n}" for n in values for p in ("v", "in", "c")])
 
 
 def max_key(df: DataFrame, key: str) -> int:
