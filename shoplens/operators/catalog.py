@@ -92,3 +92,21 @@ def inventory_by_category(t: Tables) -> DataFrame:
         or_zero(F.sum(F.col("selling_price") * F.coalesce(F.col("stock_quantity"), F.lit(0))), MONEY_SUM)
         .alias("stock_value"),
     )
+
+
+def inventory_charts(t: Tables) -> DataFrame:
+    """One row with the inventory page's chart data as JSON: product counts per
+    stock band and stock value per category (missing categories under 'Other')."""
+    band = stock_band("stock_quantity")
+    category = F.coalesce(F.nullif(F.col("category_name"), F.lit("")), F.lit("Other"))
+    per_band = t.products.groupBy(band.alias("k")).agg(F.count(F.lit(1)).alias("v"))
+    per_category = t.products.groupBy(category.alias("k")).agg(
+        or_zero(F.sum(F.col("selling_price") * F.coalesce(F.col("stock_quantity"), F.lit(0))), MONEY_SUM).alias("v"))
+    bands = per_band.select(F.lit(1).alias("chart"), F.struct("k", F.col("v").cast("string").alias("v")).alias("e"))
+    cats = per_category.select(F.lit(2).alias("chart"), F.struct("k", F.col("v").cast("string").alias("v")).alias("e"))
+    entries = bands.unionByName(cats).groupBy("chart").agg(
+        F.to_json(F.map_from_entries(F.sort_array(F.collect_list("e")))).alias("json"))
+    return entries.agg(
+        F.max(F.when(F.col("chart") == 1, F.col("json"))).alias("stock_bands_json"),
+        F.max(F.when(F.col("chart") == 2, F.col("json"))).alias("category_values_json"),
+    )

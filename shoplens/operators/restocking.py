@@ -15,6 +15,7 @@ from shoplens.operators.change_rules import (
 from shoplens.operators.quality import first_failure, purchase_form_checks
 from shoplens.operators.requests import field, requests_of
 from shoplens.operators.stock import restock
+from shoplens.sources.io import Appended
 from shoplens.sources.tables import Tables
 
 
@@ -54,8 +55,8 @@ def create_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
         F.when(F.col("accepted"), F.col("total_cost")).alias("total_cost"),
         F.when(F.col("accepted"), new_key(base)).cast("bigint").alias("purchase_id"))
     return out, {
-        "purchases": t.purchases.unionByName(new_purchases),
-        "purchase_lines": t.purchase_lines.unionByName(new_lines),
+        "purchases": Appended(t.purchases, new_purchases),
+        "purchase_lines": Appended(t.purchase_lines, new_lines),
     }
 
 

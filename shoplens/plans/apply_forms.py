@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import fulfilment, records, restocking
-from shoplens.sources.io import write_table_set
+from shoplens.sources.io import as_frame, write_table_set
 from shoplens.sources.schemas import SHOP_TABLES
 from shoplens.sources.tables import Tables
 
@@ -63,7 +63,7 @@ def apply_form_submissions(t: Tables, as_of: dt.date, folder: str) -> DataFrame:
         out = out.select("seq", F.lit(form).alias("form"), "accepted", "reason",
                          F.to_json(F.struct(*detail_cols)).alias("details")).checkpoint(eager=True)
         outcomes.append(out)
-        current = current.replace(**{name: df.checkpoint(eager=True) for name, df in changed.items()})
+        current = current.replace(**{name: as_frame(df).checkpoint(eager=True) for name, df in changed.items()})
     everything = outcomes[0]
     for o in outcomes[1:]:
         everything = everything.unionByName(o)

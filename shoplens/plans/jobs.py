@@ -497,3 +497,8 @@ def stream_order_status(spark: SparkSession, path: str) -> DataFrame:
 
     sink, checkpoint = _stream_folders(spark, "live-orders")
     return run(spark, _t(spark, path), path, sink, checkpoint, file_glob="form_submissions.parquet")
+
+
+def inventory_charts(spark: SparkSession, path: str) -> DataFrame:
+    """Chart data of the inventory page as JSON maps."""
+    return catalog_ops.inventory_charts(_t(spark, path))

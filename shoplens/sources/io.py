@@ -16,6 +16,28 @@ from shoplens.functions.exprs import month_key
 from shoplens.sources.schemas import COLUMN_DEFAULTS, SHOP_TABLES
 
 MANIFEST = "_tables"
+MANIFEST_SCHEMA = "table_name string, row_count bigint, partitions bigint, inherits array<string>"
+
+
+class Appended:
+    """A table change that only adds rows: ``base`` keeps its files, ``rows`` are new.
+
+    Written as part of a table set, only ``rows`` is written; the set's manifest
+    lists the files of ``base`` as inherited, so the table is never rewritten
+    for an append.
+    """
+
+    def __init__(self, base: DataFrame, rows: DataFrame):
+        self.base = base
+        self.rows = rows.select(*base.columns)
+
+    def frame(self) -> DataFrame:
+        return self.base.unionByName(self.rows)
+
+
+def as_frame(value: "DataFrame | Appended") -> DataFrame:
+    """The full table a change stands for."""
+    return value.frame() if isinstance(value, Appended) else value
 
 
 def _present_columns(spark: SparkSession, location: str, fmt: str) -> set[str] | None:
@@ -59,31 +81,46 @@ def source_location(path: str, name: str, fmt: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet" if fmt == "parquet" else f"{path.rstrip('/')}/{name}"
 
 
-def write_table_set(frames: dict[str, DataFrame], folder: str,
+def write_table_set(frames: dict[str, "DataFrame | Appended"], folder: str,
                     partition_by: dict[str, str] | None = None) -> DataFrame:
-    """Write tables under ``folder/<name>`` then the manifest; returns the manifest rows."""
+    """Write tables under ``folder/<name>`` then the manifest; returns the manifest
+    rows (table_name, row_count, partitions).
+
+    An ``Appended`` table writes only its new rows and records the files it
+    inherits; its row count covers both.
+    """
     if not frames:
         raise ValueError("nothing to write")
-    spark = next(iter(frames.values())).sparkSession
+    first = next(iter(frames.values()))
+    spark = (first.rows if isinstance(first, Appended) else first).sparkSession
     partition_by = partition_by or {}
-    counts = []
-    for name, df in frames.items():
+    entries = []
+    for name, value in frames.items():
+        df = value.rows if isinstance(value, Appended) else value
+        inherits = list(value.base.inputFiles()) if isinstance(value, Appended) else []
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(f"{folder}/{name}")
         written = spark.read.parquet(f"{folder}/{name}")
         parts = written.select(F.countDistinct(partition_by[name])).first()[0] if name in partition_by else 1
-        counts.append((name, written.count(), int(parts)))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint, partitions bigint")
+        rows = written.count() + (value.base.count() if inherits else 0)
+        entries.append((name, rows, int(parts), inherits))
+    manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
-    return spark.read.schema("table_name string, row_count bigint, partitions bigint").json(f"{folder}/{MANIFEST}")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").select(
+        "table_name", "row_count", "partitions")
 
 
 def read_table_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables of a committed set; fails when the manifest is missing."""
-    names = [r.table_name for r in spark.read.schema("table_name string").json(f"{folder}/{MANIFEST}").collect()]
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+    """The tables of a committed set (with inherited files); fails without a manifest."""
+    out = {}
+    for r in spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").collect():
+        own = spark.read.parquet(f"{folder}/{r.table_name}")
+        if r.inherits:
+            own = spark.read.schema(own.schema).parquet(*r.inherits).unionByName(own)
+        out[r.table_name] = own
+    return out
 
 
 def load_shop_tables(spark: SparkSession, path: str, fmt: str, target: str) -> DataFrame:
