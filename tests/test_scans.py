@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shoplens.operators.change_rules import exclusive_prefix_sums, with_running_last
@@ -55,11 +57,13 @@ def _sequential(requests, stock):
 def test_stock_allocation_contended(spark):
     lines = spark.createDataFrame([(1, 7, 4), (2, 7, 3), (3, 7, 1)], "seq long, product_id long, quantity long")
     stock = spark.createDataFrame([(7, 5)], "product_id long, stock long")
-    got = {r.seq: r.accepted for r in _allocate_stock(lines, stock, _checkpoint(spark)).collect()}
-    assert got == {1: True, 2: False, 3: True}
+    for remainder in (0, 10):
+        got = {r.seq: r.accepted for r in _allocate_stock(lines, stock, _checkpoint(spark), remainder).collect()}
+        assert got == {1: True, 2: False, 3: True}
 
 
-def test_stock_allocation_random_batches(spark):
+@pytest.mark.parametrize("remainder", [0, 1000])
+def test_stock_allocation_random_batches(spark, remainder):
     rnd = random.Random(3)
     for _ in range(2):
         stock = {p: rnd.randint(0, 12) for p in range(1, 6)}
@@ -70,5 +74,5 @@ def test_stock_allocation_random_batches(spark):
         lines = spark.createDataFrame([(s, p, q) for s, ls in requests.items() for p, q in ls.items()],
                                       "seq long, product_id long, quantity long")
         stock_df = spark.createDataFrame(list(stock.items()), "product_id long, stock long")
-        got = {r.seq: r.accepted for r in _allocate_stock(lines, stock_df, _checkpoint(spark)).collect()}
+        got = {r.seq: r.accepted for r in _allocate_stock(lines, stock_df, _checkpoint(spark), remainder).collect()}
         assert got == _sequential(requests, stock)
