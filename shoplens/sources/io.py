@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.functions.exprs import month_key
 from shoplens.sources.schemas import COLUMN_DEFAULTS, SHOP_TABLES
@@ -160,7 +159,6 @@ def write_shop_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
     return write_table_set(frames, target, {"sales_orders": "order_month"})
 
 
-# Split column and bounds used to scan each table in parallel over JDBC.
 def read_database(spark: SparkSession, url: str, table_names: dict[str, str] | None = None,
                   partitions: int = 8, properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Scan the shop tables of an operational database in parallel.
@@ -185,7 +183,3 @@ def read_database(spark: SparkSession, url: str, table_names: dict[str, str] | N
         frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
                                    else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return frames
-
-
-def schema_ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

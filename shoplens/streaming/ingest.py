@@ -2,8 +2,9 @@
 
 Each micro-batch is deduplicated on ``seq`` within itself and then against the
 rows already in the table. Copies of one event share its ``ts`` and so its
-``event_date`` partition, so the check reads only the partitions the batch
-touches (partition pruning) rather than keeping every seq ever seen in
+``event_date`` partition, so the check joins on (seq, event_date) and reads
+only the partitions the batch touches (dynamic partition pruning through the
+semi-join on the batch's days) rather than keeping every seq ever seen in
 streaming state. Late events are kept however late. A batch replayed after a
 failure finds its own rows already written and adds nothing, so stops and
 restarts neither lose nor repeat events.
@@ -34,9 +35,9 @@ def append_new_events(batch: DataFrame, sink: str) -> None:
     spark = batch.sparkSession
     events = batch.dropDuplicates(["seq"]).withColumn("event_date", F.to_date("ts"))
     if _table_exists(spark, sink):
-        dates = [r.event_date for r in events.select("event_date").distinct().collect()]
-        seen = spark.read.parquet(sink).filter(F.col("event_date").isin(dates)).select("seq")
-        events = events.join(seen, "seq", "left_anti")
+        days = events.select("event_date").distinct()
+        seen = spark.read.parquet(sink).join(days, "event_date", "left_semi").select("seq", "event_date")
+        events = events.join(seen, ["seq", "event_date"], "left_anti")
     events.write.mode("append").partitionBy("event_date").parquet(sink)
 
 

@@ -174,4 +174,3 @@ def test_batch_carts_ignore_row_order_and_copies(spark, data_root):
     a = {tuple(r) for r in carts.build_carts(events).collect()}
     b = {tuple(r) for r in carts.build_carts(shuffled).collect()}
     assert a == b
-
