@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import MONEY_SUM, parse_int
 from shoplens.operators.change_rules import (
-    decide, found, last_accepted, lookup, max_key, new_key, new_line_key, overwrite, requests_with_target,
+    decide, found, last_accepted, lookup, max_key, new_key, new_line_key, overwrite, patch, requests_with_target,
     role_in, stride_for, with_first_eligible,
 )
 from shoplens.operators.quality import first_failure, purchase_form_checks
 from shoplens.operators.requests import field, requests_of
 from shoplens.operators.stock import restock
-from shoplens.sources.io import Appended
+from shoplens.sources.io import Appended, Patched
 from shoplens.sources.tables import Tables
 
 
@@ -76,7 +76,7 @@ def update_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     decided = decided.join(totals, "seq", "left").withColumn(
         "total_cost", F.when(F.col("accepted"), F.coalesce("total_cost", F.lit(0)).cast(MONEY_SUM)))
     winners = last_accepted(decided, "purchase_id", "seq", "supplier_id", "purchase_date", "total_cost")
-    new_purchases = overwrite(
+    new_purchases = patch(
         t.purchases, "purchase_id",
         winners.withColumn("total_cost", F.col("total_cost").cast("decimal(10,2)")),
         "supplier_id", "purchase_date", "total_cost")
@@ -85,9 +85,11 @@ def update_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     replacement = priced.join(winners.select("seq", "purchase_id"), "seq", "inner").select(
         new_line_key(line_base, stride).alias("purchase_line_id"), "purchase_id", "product_id",
         F.col("quantity").alias("quantity_purchased"), "cost_per_unit")
-    kept_lines = t.purchase_lines.join(winners.select("purchase_id"), "purchase_id", "left_anti")
+    replaced = t.purchase_lines.join(winners.select("purchase_id"), "purchase_id", "left_semi").select(
+        "purchase_line_id")
     out = decided.select("seq", "purchase_id", "accepted", "reason", "total_cost")
-    return out, {"purchases": new_purchases, "purchase_lines": kept_lines.unionByName(replacement)}
+    return out, {"purchases": new_purchases,
+                 "purchase_lines": Patched(t.purchase_lines, "purchase_line_id", replacement, replaced)}
 
 
 def delete_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -106,8 +108,10 @@ def delete_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
         "seq", "purchase_id", "accepted", "reason",
         F.when(F.col("accepted"), F.coalesce("lines", F.lit(0))).cast("bigint").alias("lines_removed"))
     return out, {
-        "purchases": t.purchases.join(gone, "purchase_id", "left_anti"),
-        "purchase_lines": t.purchase_lines.join(gone, "purchase_id", "left_anti"),
+        "purchases": Patched(t.purchases, "purchase_id", removed=gone),
+        "purchase_lines": Patched(t.purchase_lines, "purchase_line_id",
+                                  removed=t.purchase_lines.join(gone, "purchase_id", "left_semi")
+                                  .select("purchase_line_id")),
     }
 
 
@@ -129,6 +133,6 @@ def receive_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
         "seq", "purchase_id", "accepted", "reason",
         F.when(F.col("accepted"), F.coalesce("units", F.lit(0))).cast("bigint").alias("units_added"))
     return out, {
-        "purchases": overwrite(t.purchases, "purchase_id", accepted, "received_by"),
+        "purchases": patch(t.purchases, "purchase_id", accepted, "received_by"),
         "products": restock(t.products, deltas),
     }

@@ -15,7 +15,8 @@ from shoplens.functions.exprs import month_key
 from shoplens.sources.schemas import COLUMN_DEFAULTS, SHOP_TABLES
 
 MANIFEST = "_tables"
-MANIFEST_SCHEMA = "table_name string, row_count bigint, partitions bigint, inherits array<string>"
+MANIFEST_SCHEMA = ("table_name string, row_count bigint, partitions bigint, inherits array<string>, "
+                   "replaced_key string")
 
 
 class Appended:
@@ -34,9 +35,32 @@ class Appended:
         return self.base.unionByName(self.rows)
 
 
-def as_frame(value: "DataFrame | Appended") -> DataFrame:
+class Patched:
+    """A table change that replaces or removes a few rows by key.
+
+    Written as part of a table set, only the ``changed`` rows and the keys they
+    replace or remove are written; the set's manifest lists the files of
+    ``base`` as inherited, and readers drop inherited rows whose key was
+    replaced (merge on read). The large table is never rewritten for a patch.
+    """
+
+    def __init__(self, base: DataFrame, key: str, changed: DataFrame | None = None,
+                 removed: DataFrame | None = None):
+        self.base = base
+        self.key = key
+        self.rows = (changed if changed is not None else base.limit(0)).select(*base.columns)
+        keys = self.rows.select(key)
+        if removed is not None:
+            keys = keys.unionByName(removed.select(key))
+        self.keys = keys
+
+    def frame(self) -> DataFrame:
+        return self.base.join(self.keys.distinct(), self.key, "left_anti").unionByName(self.rows)
+
+
+def as_frame(value: "DataFrame | Appended | Patched") -> DataFrame:
     """The full table a change stands for."""
-    return value.frame() if isinstance(value, Appended) else value
+    return value.frame() if isinstance(value, (Appended, Patched)) else value
 
 
 def _present_columns(spark: SparkSession, location: str, fmt: str) -> set[str] | None:
@@ -85,26 +109,35 @@ def write_table_set(frames: dict[str, "DataFrame | Appended"], folder: str,
     """Write tables under ``folder/<name>`` then the manifest; returns the manifest
     rows (table_name, row_count, partitions).
 
-    An ``Appended`` table writes only its new rows and records the files it
-    inherits; its row count covers both.
+    An ``Appended`` or ``Patched`` table writes only its new or changed rows
+    (and, for a patch, the replaced keys) and records the files it inherits;
+    its row count covers the whole table.
     """
     if not frames:
         raise ValueError("nothing to write")
     first = next(iter(frames.values()))
-    spark = (first.rows if isinstance(first, Appended) else first).sparkSession
+    spark = (first.rows if isinstance(first, (Appended, Patched)) else first).sparkSession
     partition_by = partition_by or {}
     entries = []
     for name, value in frames.items():
-        df = value.rows if isinstance(value, Appended) else value
-        inherits = list(value.base.inputFiles()) if isinstance(value, Appended) else []
+        delta = isinstance(value, (Appended, Patched))
+        df = value.rows if delta else value
+        inherits = list(value.base.inputFiles()) if delta else []
+        key = value.key if isinstance(value, Patched) else None
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(f"{folder}/{name}")
+        if key is not None:
+            value.keys.distinct().write.mode("errorifexists").parquet(f"{folder}/{name}.replaced")
         written = spark.read.parquet(f"{folder}/{name}")
         parts = written.select(F.countDistinct(partition_by[name])).first()[0] if name in partition_by else 1
-        rows = written.count() + (value.base.count() if inherits else 0)
-        entries.append((name, rows, int(parts), inherits))
+        if key is not None:
+            replaced = spark.read.parquet(f"{folder}/{name}.replaced")
+            rows = value.base.join(replaced, key, "left_anti").count() + written.count()
+        else:
+            rows = written.count() + (value.base.count() if inherits else 0)
+        entries.append((name, rows, int(parts), inherits, key))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").select(
@@ -117,7 +150,11 @@ def read_table_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     for r in spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").collect():
         own = spark.read.parquet(f"{folder}/{r.table_name}")
         if r.inherits:
-            own = spark.read.schema(own.schema).parquet(*r.inherits).unionByName(own)
+            base = spark.read.schema(own.schema).parquet(*r.inherits)
+            if r.replaced_key:
+                replaced = spark.read.parquet(f"{folder}/{r.table_name}.replaced")
+                base = base.join(replaced, r.replaced_key, "left_anti")
+            own = base.unionByName(own)
         out[r.table_name] = own
     return out
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import fulfilment
+from shoplens.operators import fulfilment, records, restocking
 from shoplens.plans.changes import run_change
 from shoplens.session import new_folder
-from shoplens.sources.io import load_shop_tables, read_table_set, write_shop_tables
+from shoplens.sources.io import as_frame, load_shop_tables, read_table_set, write_shop_tables
 from shoplens.sources.schemas import SHOP_TABLES
 from shoplens.sources.tables import Tables
 
@@ -62,3 +63,26 @@ def test_load_shop_tables_defaults_for_missing_columns(spark, sf0001, tmp_path):
     assert typed.filter(F.col("stock_quantity") != 0).count() == 0
     orders = spark.read.parquet(os.path.join(target, "sales_orders"))
     assert orders.filter(F.col("status") != "Pending").count() == 0
+
+
+CHANGES = [
+    ("void", lambda t: fulfilment.void_orders_by_payment(t)),
+    ("claim", lambda t: fulfilment.claim_deliveries(t, dt.date(2026, 1, 1))),
+    ("deliveries", lambda t: fulfilment.update_deliveries(t, dt.date(2026, 1, 1))),
+    ("staff-orders", lambda t: fulfilment.create_staff_orders(t, dt.date(2026, 1, 1))),
+    ("upsert-customers", lambda t: records.upsert_customers(t, dt.date(2026, 1, 1))),
+    ("delete-suppliers", lambda t: records.delete_suppliers(t)),
+    ("update-purchases", lambda t: restocking.update_purchases(t, dt.date(2026, 1, 1))),
+    ("delete-purchases", lambda t: restocking.delete_purchases(t)),
+]
+
+
+@pytest.mark.parametrize("name,change", CHANGES)
+def test_changed_tables_read_back_whole(spark, sf001, name, change):
+    t = Tables.at(spark, sf001)
+    _, expected = change(t)
+    out = run_change(spark, f"test-{name}", lambda: change(t))
+    folder = out.inputFiles()[0].split("/outcomes/")[0]
+    back = read_table_set(spark, folder)
+    for table, value in expected.items():
+        assert _rows(back[table].select(*t[table].columns)) == _rows(as_frame(value)), table
