@@ -111,7 +111,7 @@ def write_table_set(frames: dict[str, "DataFrame | Appended"], folder: str,
 
     An ``Appended`` or ``Patched`` table writes only its new or changed rows
     (and, for a patch, the replaced keys) and records the files it inherits;
-    its row count covers the whole table.
+    its row count is left NULL, since counting would scan the inherited files.
     """
     if not frames:
         raise ValueError("nothing to write")
@@ -132,11 +132,7 @@ def write_table_set(frames: dict[str, "DataFrame | Appended"], folder: str,
             value.keys.distinct().write.mode("errorifexists").parquet(f"{folder}/{name}.replaced")
         written = spark.read.parquet(f"{folder}/{name}")
         parts = written.select(F.countDistinct(partition_by[name])).first()[0] if name in partition_by else 1
-        if key is not None:
-            replaced = spark.read.parquet(f"{folder}/{name}.replaced")
-            rows = value.base.join(replaced, key, "left_anti").count() + written.count()
-        else:
-            rows = written.count() + (value.base.count() if inherits else 0)
+        rows = None if delta else written.count()
         entries.append((name, rows, int(parts), inherits, key))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
