@@ -3,8 +3,13 @@
 Forms are applied family by family in a fixed order, each family seeing the
 tables left by the ones before it: records (suppliers, products, customers,
 staff), then restocking, then new orders, then order and delivery changes,
-then payments. Within a family requests follow seq order. The tables after
-every family are checkpointed, so lineage stays short however many steps run.
+then payments. Within a family requests follow seq order.
+
+Large tables are never rewritten between steps. Each table is carried as its
+original rows minus the keys replaced so far plus the rows added or changed so
+far; a step's patch adds its keys and rows (overriding earlier rows with the
+same key). Only these small delta frames are checkpointed, and the final
+tables are written as one patch each against the original files.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import fulfilment, records, restocking
-from shoplens.sources.io import as_frame, write_table_set
+from shoplens.sources.io import Appended, Patched, write_table_set
 from shoplens.sources.schemas import SHOP_TABLES
 from shoplens.sources.tables import Tables
 
@@ -51,10 +56,41 @@ def steps(as_of: dt.date) -> list[Step]:
     ]
 
 
+class _Carried:
+    """A table as original rows minus replaced keys plus current delta rows."""
+
+    def __init__(self, base: DataFrame):
+        self.base = base
+        self.key = base.columns[0]
+        self.rows = base.limit(0)
+        self.keys = base.select(self.key).limit(0)
+        self.full: DataFrame | None = None
+
+    def frame(self) -> DataFrame:
+        if self.full is not None:
+            return self.full
+        return self.base.join(self.keys, self.key, "left_anti").unionByName(self.rows)
+
+    def apply(self, change) -> None:
+        if isinstance(change, (Appended, Patched)) and self.full is None:
+            keys = change.keys if isinstance(change, Patched) else change.rows.select(self.key)
+            keys = keys.distinct().checkpoint(eager=True)
+            self.rows = (self.rows.join(keys, self.key, "left_anti").unionByName(change.rows)
+                         .checkpoint(eager=True))
+            self.keys = self.keys.unionByName(keys).distinct().checkpoint(eager=True)
+        else:
+            frame = change.frame() if isinstance(change, (Appended, Patched)) else change
+            self.full = frame.checkpoint(eager=True)
+
+    def result(self):
+        return self.full if self.full is not None else Patched(self.base, self.key, self.rows, self.keys)
+
+
 def apply_form_submissions(t: Tables, as_of: dt.date, folder: str) -> DataFrame:
     """Apply every change form; write the ten new tables and all outcomes to
     ``folder`` as one table set; return the outcomes (seq, form, accepted,
     reason, details as JSON of the job-specific outcome columns)."""
+    carried = {name: _Carried(t[name]) for name in SHOP_TABLES}
     current = t
     outcomes = []
     for form, change in steps(as_of):
@@ -63,10 +99,12 @@ def apply_form_submissions(t: Tables, as_of: dt.date, folder: str) -> DataFrame:
         out = out.select("seq", F.lit(form).alias("form"), "accepted", "reason",
                          F.to_json(F.struct(*detail_cols)).alias("details")).checkpoint(eager=True)
         outcomes.append(out)
-        current = current.replace(**{name: as_frame(df).checkpoint(eager=True) for name, df in changed.items()})
+        for name, value in changed.items():
+            carried[name].apply(value)
+        current = current.replace(**{name: carried[name].frame() for name in changed})
     everything = outcomes[0]
     for o in outcomes[1:]:
         everything = everything.unionByName(o)
-    frames = {name: current[name] for name in SHOP_TABLES}
+    frames = {name: carried[name].result() for name in SHOP_TABLES}
     write_table_set({"outcomes": everything, **frames}, folder)
     return t.spark.read.parquet(f"{folder}/outcomes")

@@ -86,3 +86,19 @@ def test_changed_tables_read_back_whole(spark, sf001, name, change):
     back = read_table_set(spark, folder)
     for table, value in expected.items():
         assert _rows(back[table].select(*t[table].columns)) == _rows(as_frame(value)), table
+
+
+def test_form_application_tables_equal_step_by_step(spark, sf0001):
+    """The carried patches give the same tables as applying each change in full."""
+    from shoplens.plans.apply_forms import apply_form_submissions, steps
+
+    t = Tables.at(spark, sf0001)
+    folder = new_folder(spark, "test-apply")
+    apply_form_submissions(t, dt.date(2026, 1, 1), folder)
+    back = read_table_set(spark, folder)
+    current = t
+    for _, change in steps(dt.date(2026, 1, 1)):
+        _, changed = change(current)
+        current = current.replace(**{n: as_frame(v).checkpoint(eager=True) for n, v in changed.items()})
+    for name in SHOP_TABLES:
+        assert _rows(back[name].select(*t[name].columns)) == _rows(current[name]), name
