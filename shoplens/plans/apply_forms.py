@@ -56,41 +56,67 @@ def steps(as_of: dt.date) -> list[Step]:
     ]
 
 
+# Tables with fewer rows than this are carried fully materialised between steps;
+# larger ones as patches against their original files.
+MATERIALISE_BELOW_ROWS = 5_000_000
+
+
 class _Carried:
-    """A table as original rows minus replaced keys plus current delta rows."""
+    """A table as its original rows minus the keys in ``delta`` plus the live rows
+    of ``delta``. ``delta`` holds one entry per touched key: the current row
+    (``_live`` true) or a tombstone for a removed row (``_live`` false).
 
-    def __init__(self, base: DataFrame):
+    A table found small (by one count of its original rows, which Parquet
+    answers from file footers) is instead carried whole: rewriting it costs
+    less than composing every later read from base and delta.
+    """
+
+    def __init__(self, base: DataFrame, materialise_below: int = MATERIALISE_BELOW_ROWS):
         self.base = base
         self.key = base.columns[0]
-        self.rows = base.limit(0)
-        self.keys = base.select(self.key).limit(0)
+        self.delta = base.limit(0).withColumn("_live", F.lit(True))
         self.full: DataFrame | None = None
+        self.materialise_below = materialise_below
+        self._small: bool | None = None
+
+    def small(self) -> bool:
+        if self._small is None:
+            self._small = self.base.count() < self.materialise_below
+        return self._small
+
+    def _rows(self) -> DataFrame:
+        return self.delta.filter(F.col("_live")).drop("_live")
 
     def frame(self) -> DataFrame:
         if self.full is not None:
             return self.full
-        return self.base.join(self.keys, self.key, "left_anti").unionByName(self.rows)
+        return self.base.join(self.delta.select(self.key), self.key, "left_anti").unionByName(self._rows())
 
     def apply(self, change) -> None:
-        if isinstance(change, (Appended, Patched)) and self.full is None:
+        if isinstance(change, (Appended, Patched)) and self.full is None and not self.small():
             keys = change.keys if isinstance(change, Patched) else change.rows.select(self.key)
-            keys = keys.distinct().checkpoint(eager=True)
-            self.rows = (self.rows.join(keys, self.key, "left_anti").unionByName(change.rows)
-                         .checkpoint(eager=True))
-            self.keys = self.keys.unionByName(keys).distinct().checkpoint(eager=True)
+            rows = change.rows.withColumn("_live", F.lit(True))
+            tombstones = keys.join(change.rows.select(self.key), self.key, "left_anti").distinct()
+            dead = tombstones.select(*[F.col(c) if c == self.key else F.lit(None).cast(self.base.schema[c].dataType)
+                                       .alias(c) for c in self.base.columns], F.lit(False).alias("_live"))
+            kept = self.delta.join(keys.distinct(), self.key, "left_anti")
+            self.delta = kept.unionByName(rows).unionByName(dead).checkpoint(eager=True)
         else:
             frame = change.frame() if isinstance(change, (Appended, Patched)) else change
             self.full = frame.checkpoint(eager=True)
 
     def result(self):
-        return self.full if self.full is not None else Patched(self.base, self.key, self.rows, self.keys)
+        if self.full is not None:
+            return self.full
+        return Patched(self.base, self.key, self._rows(), self.delta.select(self.key))
 
 
-def apply_form_submissions(t: Tables, as_of: dt.date, folder: str) -> DataFrame:
+def apply_form_submissions(t: Tables, as_of: dt.date, folder: str,
+                           materialise_below: int = MATERIALISE_BELOW_ROWS) -> DataFrame:
     """Apply every change form; write the ten new tables and all outcomes to
     ``folder`` as one table set; return the outcomes (seq, form, accepted,
     reason, details as JSON of the job-specific outcome columns)."""
-    carried = {name: _Carried(t[name]) for name in SHOP_TABLES}
+    carried = {name: _Carried(t[name], materialise_below) for name in SHOP_TABLES}
     current = t
     outcomes = []
     for form, change in steps(as_of):

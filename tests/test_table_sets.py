@@ -94,7 +94,7 @@ def test_form_application_tables_equal_step_by_step(spark, sf0001):
 
     t = Tables.at(spark, sf0001)
     folder = new_folder(spark, "test-apply")
-    apply_form_submissions(t, dt.date(2026, 1, 1), folder)
+    apply_form_submissions(t, dt.date(2026, 1, 1), folder, materialise_below=0)
     back = read_table_set(spark, folder)
     current = t
     for _, change in steps(dt.date(2026, 1, 1)):
