@@ -216,3 +216,9 @@ def read_database(spark: SparkSession, url: str, table_names: dict[str, str] | N
         frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
                                    else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return frames
+
+
+def compact_table_set(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write a set's tables whole (inherited files merged with their patches) to a
+    new folder ``target``, so later readers no longer merge on read."""
+    return write_table_set(read_table_set(spark, folder), target)

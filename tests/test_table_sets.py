@@ -102,3 +102,17 @@ def test_form_application_tables_equal_step_by_step(spark, sf0001):
         current = current.replace(**{n: as_frame(v).checkpoint(eager=True) for n, v in changed.items()})
     for name in SHOP_TABLES:
         assert _rows(back[name].select(*t[name].columns)) == _rows(current[name]), name
+
+
+def test_compaction_keeps_rows(spark, sf0001):
+    from shoplens.sources.io import compact_table_set
+
+    t = Tables.at(spark, sf0001)
+    out = run_change(spark, "test-compact", lambda: records.delete_suppliers(t))
+    folder = out.inputFiles()[0].split("/outcomes/")[0]
+    target = new_folder(spark, "test-compacted")
+    manifest = {r.table_name: r.row_count for r in compact_table_set(spark, folder, target).collect()}
+    before, after = read_table_set(spark, folder), read_table_set(spark, target)
+    for name in before:
+        assert _rows(after[name]) == _rows(before[name]), name
+        assert manifest[name] == before[name].count()
