@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import parse_int
 from shoplens.operators.requests import field, requests_of
+from shoplens.session import work_dir
 from shoplens.sources.io import Patched
 from shoplens.sources.tables import Tables
 
@@ -47,6 +48,13 @@ def with_first_eligible(df: DataFrame, key: str, eligible: Column) -> DataFrame:
     return df.join(firsts, key, "left")
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Materialise decided requests once (a reliable checkpoint in the session's
+    checkpoint folder), so every table written from them reuses one result."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def decide(reason: Column) -> list[Column]:
     """``accepted`` and ``reason`` columns from a first-failure reason."""
     return [reason.isNull().alias("accepted"), reason.alias("reason")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.exprs import MONEY_SUM, parse_int
 from shoplens.operators.change_rules import (
     decide, found, last_accepted, lookup, max_key, new_key, new_line_key, overwrite, patch, requests_with_target,
-    role_in, stride_for, with_first_eligible,
+    role_in, settle, stride_for, with_first_eligible,
 )
 from shoplens.operators.quality import first_failure, purchase_form_checks
 from shoplens.operators.requests import field, requests_of
@@ -37,6 +37,7 @@ def create_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     checked, lines = purchase_form_checks(forms, as_of, t.products)
     reason = F.coalesce(F.when(~role_in("manager"), F.lit("role")), F.col("reason"))
     decided = checked.select("seq", "supplier_id", "purchase_date", *decide(reason))
+    decided = settle(decided)
     accepted = decided.filter("accepted")
     priced = _priced_lines(lines.join(accepted.select("seq"), "seq", "left_semi"), t)
     base, line_base = max_key(t.purchases, "purchase_id"), max_key(t.purchase_lines, "purchase_line_id")
@@ -71,6 +72,7 @@ def update_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
                       (F.col("received").isNotNull(), "received")),
         F.col("reason"))
     decided = checked.select("seq", "purchase_id", "supplier_id", "purchase_date", *decide(reason))
+    decided = settle(decided)
     priced = _priced_lines(lines.join(decided.filter("accepted").select("seq"), "seq", "left_semi"), t)
     totals = _line_totals(priced)
     decided = decided.join(totals, "seq", "left").withColumn(
@@ -102,6 +104,7 @@ def delete_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     reason = F.coalesce("_static", F.when(F.col("first_seq") < F.col("seq"), F.lit("not_found")),
                         F.when(F.col("received").isNotNull(), F.lit("received")))
     d = r.select("*", *decide(reason))
+    d = settle(d)
     counts = t.purchase_lines.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("lines"))
     gone = d.filter("accepted").select("purchase_id")
     out = d.join(counts, "purchase_id", "left").select(
@@ -125,6 +128,7 @@ def receive_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     reason = F.coalesce("_static", F.when(F.col("received").isNotNull() | (F.col("first_seq") < F.col("seq")),
                                           F.lit("already_received")))
     d = r.select("*", *decide(reason))
+    d = settle(d)
     units = t.purchase_lines.groupBy("purchase_id").agg(F.sum("quantity_purchased").alias("units"))
     accepted = d.filter("accepted").select("purchase_id", F.col("actor_id").alias("received_by"))
     deltas = t.purchase_lines.join(accepted, "purchase_id", "left_semi").select(
