@@ -23,7 +23,8 @@ def delivery_queue(t: Tables) -> DataFrame:
     return (
         with_totals(ready, t).join(customers, "customer_id", "left").join(deliveries, "order_id", "left")
         .select("order_id", "order_date", "total", "customer_id", "customer_name", "phone_number",
-                "delivery_address", "courier_id", "scheduled_date", F.col("courier_id").isNotNull().alias("is_assigned"))
+                "delivery_address", "courier_id", "scheduled_date",
+                F.col("courier_id").isNotNull().alias("is_assigned"))
     )
 
 

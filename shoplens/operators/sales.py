@@ -232,7 +232,8 @@ def store_kpis(t: Tables) -> DataFrame:
     frames are joined.
     """
     products = t.products.select(
-        F.lit(1).alias("is_product"), F.col("stock_quantity").alias("stock"), F.lit(None).cast("string").alias("status"))
+        F.lit(1).alias("is_product"), F.col("stock_quantity").alias("stock"),
+        F.lit(None).cast("string").alias("status"))
     orders = t.sales_orders.select(
         F.lit(0).alias("is_product"), F.lit(None).cast("int").alias("stock"), F.col("status"))
     both = products.unionByName(orders)
