@@ -58,22 +58,26 @@ def employee_reason(first: Column, last: Column, position: Column, hire_date: Co
 
 
 def validate_customers(t: Tables) -> DataFrame:
+    """Every customer row with the first failed customer-form rule (names, phone), NULL if valid."""
     c = t.customers
     return c.select("customer_id", customer_reason(c.first_name, c.last_name, c.phone_number).alias("reason"))
 
 
 def validate_suppliers(t: Tables) -> DataFrame:
+    """Every supplier row with the first failed supplier-form rule (name, contact, phone), NULL if valid."""
     s = t.suppliers
     return s.select("supplier_id", supplier_reason(s.supplier_name, s.contact_person, s.phone_number).alias("reason"))
 
 
 def validate_employees(t: Tables, as_of: dt.date) -> DataFrame:
+    """Every staff row with the first failed staff-form rule as of a date, NULL if valid."""
     e = t.employees
     reason = employee_reason(e.first_name, e.last_name, e.position, e.hire_date, e.salary, e.phone_number, as_of)
     return e.select("employee_id", reason.alias("reason"))
 
 
 def validate_products(t: Tables) -> DataFrame:
+    """Every product row with the first failed rule (name, non-negative price and stock), NULL if valid."""
     p = t.products
     reason = first_failure(
         (is_blank(p.product_name), "name_required"),
