@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Sums of money are reported as decimal(18,2); line amounts keep decimal(21,2).
 MONEY_SUM = "decimal(18,2)"
 
+# Larger than any id, stock or amount of the shop.
+BEYOND_ANY_ID = 10**18
+
 # Stock bands on the inventory pages: below 10 is Low, below 20 Medium, else Good.
 LOW_STOCK_BELOW = 10
 MEDIUM_STOCK_BELOW = 20
@@ -111,9 +114,20 @@ def clean(c: Column | str) -> Column:
 
 
 def parse_int(c: Column | str) -> Column:
-    """Base-10 integer from text after stripping white space, else NULL."""
+    """Base-10 integer from text after stripping white space, else NULL.
+
+    A number beyond a bigint counts as BEYOND_ANY_ID, with its sign.
+    """
+    s = strip(c)
+    beyond = F.when(s.startswith("-"), F.lit(-BEYOND_ANY_ID)).otherwise(F.lit(BEYOND_ANY_ID))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), F.coalesce(s.try_cast("bigint"), beyond))
+
+
+def parse_number(c: Column | str) -> Column:
+    """A plain decimal number from text, else NULL; beyond BEYOND_ANY_ID it counts as that, with its sign."""
     s = strip(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("bigint"))
+    beyond = F.when(s.startswith("-"), F.lit(-BEYOND_ANY_ID)).otherwise(F.lit(BEYOND_ANY_ID)).cast("decimal(38,10)")
+    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.coalesce(s.try_cast("decimal(38,10)"), beyond))
 
 
 def parse_date(c: Column | str) -> Column:
@@ -123,10 +137,9 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_money(c: Column | str) -> Column:
-    """A finite decimal number with at most two decimals, as decimal(18,2), else NULL."""
+    """A finite decimal number with at most two decimals, else NULL."""
     s = strip(c)
-    ok = s.rlike(r"^[+-]?([0-9]{1,15}(\.[0-9]{0,2})?|\.[0-9]{1,2})$")
-    return F.when(ok, F.regexp_replace(s, r"^\+", "").try_cast("decimal(18,2)"))
+    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"), parse_number(s))
 
 
 def only_letters_and_spaces(c: Column | str) -> Column:

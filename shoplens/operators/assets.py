@@ -8,96 +8,51 @@ exact spellings before case-insensitive ones, in that candidate order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Product names (lower-case, single-spaced) with a dedicated picture.
-NAME_PICTURES = [
-    ("bed", "bed.png"),
-    ("bedroom", "bedroom.png"),
-    ("bedroom set", "bedroom.png"),
-    ("single bed", "single bed.png"),
-    ("nightstand", "nightstand.png"),
-    ("wardrobe", "wardrobe white.png"),
-    ("wardrobe brown", "wardrobe brown.png"),
-    ("wardrobe white", "wardrobe white.png"),
-    ("leather sofa", "Leather Sofa.png"),
-    ("sofa", "sofa.png"),
-    ("tv stand", "TV stand.png"),
-    ("coffee table", "coffe table.png"),
-    ("coffe table", "coffe table.png"),
-    ("dining table", "dining table.png"),
-    ("dining chairs", "Chairs.png"),
-    ("chairs", "Chairs.png"),
-    ("office desk", "Office Desk.png"),
-    ("drawer", "drawer.png"),
-    ("dining room", "dining room.png"),
-    ("living room", "living room.png"),
-    ("office", "office.png"),
-    ("outdoor", "outdoor.png"),
-    ("outdoor setting", "outdoor setting.png"),
-    ("outdoor swing", "outdoor swing.png"),
-]
-
-# Categories (stripped, lower-case) with a picture of their own.
-CATEGORY_PICTURES = [
-    ("bedroom", "bedroom.png"),
-    ("bed room", "bedroom.png"),
-    ("living room", "living room.png"),
-    ("office", "office.png"),
-    ("outdoor", "outdoor.png"),
-    ("dining room", "dining room.png"),
-]
-
 IMAGE_EXTENSIONS = ("png", "jpg", "jpeg")
 
 
-def _candidates(spark: SparkSession, bases: list[str]) -> DataFrame:
-    """(base, candidate, rank) for every base name, in the order they are tried."""
-    rows = []
-    for base in sorted(set(bases)):
-        stem = base.rsplit(".", 1)[0] if "." in base else base
-        cands = [base] + ([stem] if "." in base else []) + [f"{stem}.{ext}" for ext in IMAGE_EXTENSIONS]
-        rows += [(base, c, i) for i, c in enumerate(cands)]
-    return spark.createDataFrame(rows, "base string, candidate string, rank int")
-
-
-def resolve_files(spark: SparkSession, bases: list[str], listing: DataFrame) -> DataFrame:
-    """(base, file): the listed file each base name resolves to, if any.
-
-    Only the few candidate names are joined against the listing, by exact name
-    and by lower-cased name, so the listing itself is never gathered anywhere.
-    """
-    cands = _candidates(spark, bases)
+def resolve_files(bases: DataFrame, listing: DataFrame) -> DataFrame:
+    """(base, file): the listed file that each base name resolves to, if any."""
+    stem = F.regexp_replace("base", r"\.[^.]*$", "")
+    names = F.array("base", stem, *[F.concat(stem, F.lit(f".{x}")) for x in IMAGE_EXTENSIONS])
+    cands = bases.select("base").distinct().select("base", F.posexplode(names).alias("rank", "candidate"))
     files = listing.select(F.col("file_name").alias("file")).filter(F.col("file").isNotNull())
-    exact = cands.join(files, cands.candidate == files.file, "inner").select(
-        "base", "file", F.col("rank").alias("prio"))
-    loose = cands.join(files, F.lower(cands.candidate) == F.lower(files.file), "inner").select(
+    exact = cands.join(files, F.col("candidate") == F.col("file")).select("base", "file", F.col("rank").alias("prio"))
+    loose = cands.join(files, F.lower("candidate") == F.lower("file")).select(
         "base", "file", (F.col("rank") + 100).alias("prio"))
-    return exact.unionByName(loose).groupBy("base").agg(
-        F.min_by("file", F.struct("prio", "file")).alias("file"))
+    return exact.unionByName(loose).groupBy("base").agg(F.min_by("file", F.struct("prio", "file")).alias("file"))
+
+
+def _pictures(lookup: DataFrame, key: str, resolved: DataFrame) -> DataFrame:
+    """(``key``, ``key``_file) of every looked-up name that resolves; the first by name if a key repeats."""
+    return (lookup.select(F.col("name").alias(key), F.col("picture").alias("base")).join(resolved, "base")
+            .groupBy(key).agg(F.min("file").alias(f"{key}_file")))
 
 
-def match_product_assets(products: DataFrame, listing: DataFrame, default_file: str) -> DataFrame:
+def match_product_assets(products: DataFrame, listing: DataFrame, names: DataFrame, categories: DataFrame,
+                         default_file: str) -> DataFrame:
     """Every product with ``image_file`` and how it was matched: 'name', 'category',
-    or 'default' (the default file, resolved against the listing when present)."""
-    spark = products.sparkSession
-    names = spark.createDataFrame(NAME_PICTURES, "name_key string, name_base string")
-    cats = spark.createDataFrame(CATEGORY_PICTURES, "category_key string, category_base string")
-    bases = [b for _, b in NAME_PICTURES] + [b for _, b in CATEGORY_PICTURES] + [default_file]
-    resolved = resolve_files(spark, bases, listing)
-    by_name = resolved.select(F.col("base").alias("name_base"), F.col("file").alias("name_file"))
-    by_cat = resolved.select(F.col("base").alias("category_base"), F.col("file").alias("category_file"))
-    default = resolved.select(F.col("base").alias("default_base"), F.col("file").alias("default_file"))
+    or 'default' (the default file, resolved against the listing when present).
+
+    ``names`` and ``categories`` (name, picture) say which picture belongs to a
+    lower-case, single-spaced product name or to a lower-case category.
+    """
+    default = products.sparkSession.createDataFrame([(default_file,)], "base string")
+    resolved = resolve_files(names.select(F.col("picture").alias("base")).unionByName(
+        categories.select(F.col("picture").alias("base"))).unionByName(default), listing)
     keyed = products.select(
         "product_id", "product_name", "category_name",
-        F.trim(F.regexp_replace(F.lower("product_name"), r"\s+", " ")).alias("name_key"),
-        F.lower(F.regexp_replace(F.col("category_name"), r"^\s+|\s+$", "")).alias("category_key"))
-    joined = (keyed.join(F.broadcast(names), "name_key", "left").join(by_name, "name_base", "left")
-              .join(F.broadcast(cats), "category_key", "left").join(by_cat, "category_base", "left")
-              .withColumn("default_base", F.lit(default_file)).join(default, "default_base", "left"))
+        F.trim(F.regexp_replace(F.lower("product_name"), r"\s+", " ")).alias("by_name"),
+        F.lower(F.regexp_replace(F.col("category_name"), r"^\s+|\s+$", "")).alias("by_category"),
+        F.lit(default_file).alias("base"))
+    joined = (keyed.join(_pictures(names, "by_name", resolved), "by_name", "left")
+              .join(_pictures(categories, "by_category", resolved), "by_category", "left")
+              .join(resolved, "base", "left"))
     return joined.select(
         "product_id", "product_name", "category_name",
-        F.coalesce("name_file", "category_file", "default_file", F.lit(default_file)).alias("image_file"),
-        F.when(F.col("name_file").isNotNull(), "name").when(F.col("category_file").isNotNull(), "category")
+        F.coalesce("by_name_file", "by_category_file", "file", F.lit(default_file)).alias("image_file"),
+        F.when(F.col("by_name_file").isNotNull(), "name").when(F.col("by_category_file").isNotNull(), "category")
         .otherwise("default").alias("matched_by"))

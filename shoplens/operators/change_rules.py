@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.exprs import parse_int
 from shoplens.operators.requests import field, requests_of
 from shoplens.session import work_dir
-from shoplens.sources.io import Patched
 from shoplens.sources.tables import Tables
 
 
@@ -115,12 +114,6 @@ def stride_for(lines: DataFrame) -> int:
     return int(value) + 2 if value is not None else 1
 
 
-def patch(table: DataFrame, key: str, changes: DataFrame, *columns: str) -> Patched:
-    """Like ``overwrite``, but as a patch: only the matched rows, with new values."""
-    matched = table.join(changes.select(key).distinct(), key, "left_semi")
-    return Patched(table, key, overwrite(matched, key, changes, *columns))
-
-
 def overwrite(table: DataFrame, key: str, changes: DataFrame, *columns: str) -> DataFrame:
     """``table`` with the given columns replaced where ``changes`` has the key.
 

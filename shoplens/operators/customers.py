@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_FLOOR, Decimal, InvalidOperation
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +14,13 @@ from shoplens.sources.tables import Tables
 DEFAULT_MIN_SPENT = 2000
 
 
-def normalise_min_spent(value: object) -> float:
+def normalise_min_spent(value: object) -> Decimal:
     """Threshold argument: negative means 0, unparsable means 2000."""
     try:
-        number = float(str(value).strip())
-    except (TypeError, ValueError):
-        return DEFAULT_MIN_SPENT
-    if number != number or number in (float("inf"), float("-inf")):
-        return DEFAULT_MIN_SPENT
-    return max(number, 0.0)
+        number = Decimal(str(value).strip())
+    except InvalidOperation:
+        return Decimal(DEFAULT_MIN_SPENT)
+    return max(number, Decimal(0)) if number.is_finite() else Decimal(DEFAULT_MIN_SPENT)
 
 
 def completed_spend(t: Tables) -> DataFrame:
@@ -47,8 +47,9 @@ def customer_order_counts(t: Tables) -> DataFrame:
 
 def customers_over_amount(t: Tables, min_spent: object = DEFAULT_MIN_SPENT) -> DataFrame:
     """Existing customers whose Completed spend is strictly above ``min_spent``."""
-    threshold = normalise_min_spent(min_spent)
-    spend = completed_spend(t).filter(F.col("spend") > F.lit(threshold).cast("decimal(20,2)"))
+    # spends are whole cents, so one is above the threshold just when it is above its whole cents
+    whole_cents = min(normalise_min_spent(min_spent), Decimal(10**15)).quantize(Decimal("0.01"), ROUND_FLOOR)
+    spend = completed_spend(t).filter(F.col("spend") > F.lit(whole_cents))
     return (
         t.customers.select("customer_id", "first_name", "last_name", "email")
         .join(spend, "customer_id", "inner")

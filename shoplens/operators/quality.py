@@ -102,7 +102,7 @@ def payment_reason(method: Column, card_number: Column, card_expiry: Column, car
     card = method == "Card"
     bank = method == "Bank Transfer"
     epay = method == "E-payment"
-    expiry_ok = card_expiry.rlike(r"^[0-9]{2}/[0-9]{2}$")
+    expiry_ok = card_expiry.rlike(r"^[0-9]{2}/[0-9]{2}\z")
     month = F.substring(card_expiry, 1, 2).try_cast("int")
     expiry_month = F.make_date(F.lit(2000) + F.substring(card_expiry, 4, 2).try_cast("int"), F.lit(1), F.lit(1))
     months_ahead = (F.year(expiry_month) * 12 + month) - F.lit(as_of.year * 12 + as_of.month)
@@ -111,12 +111,12 @@ def payment_reason(method: Column, card_number: Column, card_expiry: Column, car
     account = F.regexp_replace(account_number, "[ -]", "")
     return first_failure(
         (method == "", "method_required"),
-        (card & ~_no_spaces(card_number).rlike(r"^\p{Nd}{16}$"), "card_number"),
+        (card & ~_no_spaces(card_number).rlike(r"^\p{Nd}{16}\z"), "card_number"),
         (card & ~expiry_valid, "card_expiry"),
-        (card & ~card_cvv.rlike(r"^\p{Nd}{3}$"), "card_cvv"),
-        (card & (is_blank(card_name) | ~name.rlike(r"^\p{L}+$")), "card_name"),
-        (bank & (is_blank(bank_name) | _no_spaces(bank_name).rlike(r"^\p{Nd}+$")), "bank_name"),
-        (bank & ~account.rlike(r"^\p{Nd}+$"), "account_number"),
+        (card & ~card_cvv.rlike(r"^\p{Nd}{3}\z"), "card_cvv"),
+        (card & (is_blank(card_name) | ~name.rlike(r"^\p{L}+\z")), "card_name"),
+        (bank & (is_blank(bank_name) | _no_spaces(bank_name).rlike(r"^\p{Nd}+\z")), "bank_name"),
+        (bank & ~account.rlike(r"^\p{Nd}+\z"), "account_number"),
         (epay & (provider == ""), "provider"),
     )
 
@@ -175,7 +175,7 @@ def purchase_form_checks(df: DataFrame, as_of: dt.date, products: DataFrame) ->
     p, q = strip(F.col("pair.p")), strip(F.col("pair.q"))
     raw = exploded.select("seq", "supplier_id", "pos", p.alias("p"), q.alias("q")).filter(
         (F.col("p") != "") | (F.col("q") != ""))
-    lines = raw.select("*", parse_int("p").alias("product_id"), parse_int("q").cast("int").alias("quantity"))
+    lines = raw.select("*", parse_int("p").alias("product_id"), parse_int("q").alias("quantity"))
     first_pos = F.min("pos").over(Window.partitionBy("seq", "product_id"))
     code = (F.when((F.col("p") == "") | (F.col("q") == ""), "line_incomplete")
             .when(F.col("product_id").isNull() | F.col("quantity").isNull(), "line_not_number")

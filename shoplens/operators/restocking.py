@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import MONEY_SUM, parse_int
 from shoplens.operators.change_rules import (
-    decide, found, last_accepted, lookup, max_key, new_key, new_line_key, overwrite, patch, requests_with_target,
+    decide, found, last_accepted, lookup, max_key, new_key, new_line_key, overwrite, requests_with_target,
     role_in, settle, stride_for, with_first_eligible,
 )
 from shoplens.operators.quality import first_failure, purchase_form_checks
 from shoplens.operators.requests import field, requests_of
 from shoplens.operators.stock import restock
-from shoplens.sources.io import Appended, Patched
+from shoplens.sources.io import appended, replaced
 from shoplens.sources.tables import Tables
 
 
@@ -28,36 +28,43 @@ def _priced_lines(lines: DataFrame, t: Tables) -> DataFrame:
 
 def _line_totals(priced: DataFrame) -> DataFrame:
     return priced.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("line_count"),
-                                     F.sum("amount").cast(MONEY_SUM).alias("total_cost"))
+                                     F.max("quantity").alias("most"),
+                                     F.sum("amount").alias("sum"), F.sum("amount").try_cast(MONEY_SUM)
+                                     .alias("total_cost"))
+
+
+def _too_large() -> Column:
+    """The reason of a purchase whose quantities or total its tables cannot hold."""
+    return F.when((F.col("most") > 2**31 - 1) | (F.col("sum") >= 10**8), F.lit("too_large"))
 
 
 def create_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, DataFrame]]:
     """New pending purchases from valid restock forms, priced at today's selling price."""
     forms = requests_of(t.form_submissions, "add_purchase")
     checked, lines = purchase_form_checks(forms, as_of, t.products)
-    reason = F.coalesce(F.when(~role_in("manager"), F.lit("role")), F.col("reason"))
-    decided = checked.select("seq", "supplier_id", "purchase_date", *decide(reason))
+    totals = _line_totals(_priced_lines(lines, t))
+    reason = F.coalesce(F.when(~role_in("manager"), F.lit("role")), F.col("reason"), _too_large())
+    decided = checked.join(totals, "seq", "left").select("seq", "supplier_id", "purchase_date", *decide(reason))
     decided = settle(decided)
     accepted = decided.filter("accepted")
     priced = _priced_lines(lines.join(accepted.select("seq"), "seq", "left_semi"), t)
     base, line_base = max_key(t.purchases, "purchase_id"), max_key(t.purchase_lines, "purchase_line_id")
     stride = stride_for(lines)
-    totals = _line_totals(priced)
     new_purchases = accepted.join(totals, "seq", "left").select(
         new_key(base).alias("purchase_id"), "supplier_id", "purchase_date",
         F.coalesce("total_cost", F.lit(0)).cast("decimal(10,2)").alias("total_cost"),
         F.lit(None).cast("bigint").alias("received_by"))
     new_lines = priced.select(
         new_line_key(line_base, stride).alias("purchase_line_id"), new_key(base).alias("purchase_id"),
-        "product_id", F.col("quantity").alias("quantity_purchased"), "cost_per_unit")
+        "product_id", F.col("quantity").cast("int").alias("quantity_purchased"), "cost_per_unit")
     out = decided.join(totals, "seq", "left").select(
         "seq", "accepted", "reason",
         F.when(F.col("accepted"), F.col("line_count")).alias("line_count"),
         F.when(F.col("accepted"), F.col("total_cost")).alias("total_cost"),
         F.when(F.col("accepted"), new_key(base)).cast("bigint").alias("purchase_id"))
     return out, {
-        "purchases": Appended(t.purchases, new_purchases),
-        "purchase_lines": Appended(t.purchase_lines, new_lines),
+        "purchases": appended(t.purchases, new_purchases),
+        "purchase_lines": appended(t.purchase_lines, new_lines),
     }
 
 
@@ -70,15 +77,15 @@ def update_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     reason = F.coalesce(
         first_failure((~role_in("manager"), "role"), (~found(), "not_found"),
                       (F.col("received").isNotNull(), "received")),
-        F.col("reason"))
-    decided = checked.select("seq", "purchase_id", "supplier_id", "purchase_date", *decide(reason))
+        F.col("reason"), _too_large())
+    totals = _line_totals(_priced_lines(lines, t))
+    decided = checked.join(totals, "seq", "left").select("seq", "purchase_id", "supplier_id", "purchase_date", *decide(reason))
     decided = settle(decided)
     priced = _priced_lines(lines.join(decided.filter("accepted").select("seq"), "seq", "left_semi"), t)
-    totals = _line_totals(priced)
     decided = decided.join(totals, "seq", "left").withColumn(
         "total_cost", F.when(F.col("accepted"), F.coalesce("total_cost", F.lit(0)).cast(MONEY_SUM)))
     winners = last_accepted(decided, "purchase_id", "seq", "supplier_id", "purchase_date", "total_cost")
-    new_purchases = patch(
+    new_purchases = overwrite(
         t.purchases, "purchase_id",
         winners.withColumn("total_cost", F.col("total_cost").cast("decimal(10,2)")),
         "supplier_id", "purchase_date", "total_cost")
@@ -86,12 +93,12 @@ def update_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     stride = stride_for(lines)
     replacement = priced.join(winners.select("seq", "purchase_id"), "seq", "inner").select(
         new_line_key(line_base, stride).alias("purchase_line_id"), "purchase_id", "product_id",
-        F.col("quantity").alias("quantity_purchased"), "cost_per_unit")
-    replaced = t.purchase_lines.join(winners.select("purchase_id"), "purchase_id", "left_semi").select(
+        F.col("quantity").cast("int").alias("quantity_purchased"), "cost_per_unit")
+    outdated = t.purchase_lines.join(winners.select("purchase_id"), "purchase_id", "left_semi").select(
         "purchase_line_id")
     out = decided.select("seq", "purchase_id", "accepted", "reason", "total_cost")
     return out, {"purchases": new_purchases,
-                 "purchase_lines": Patched(t.purchase_lines, "purchase_line_id", replacement, replaced)}
+                 "purchase_lines": replaced(t.purchase_lines, "purchase_line_id", replacement, outdated)}
 
 
 def delete_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -111,8 +118,8 @@ def delete_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
         "seq", "purchase_id", "accepted", "reason",
         F.when(F.col("accepted"), F.coalesce("lines", F.lit(0))).cast("bigint").alias("lines_removed"))
     return out, {
-        "purchases": Patched(t.purchases, "purchase_id", removed=gone),
-        "purchase_lines": Patched(t.purchase_lines, "purchase_line_id",
+        "purchases": replaced(t.purchases, "purchase_id", removed=gone),
+        "purchase_lines": replaced(t.purchase_lines, "purchase_line_id",
                                   removed=t.purchase_lines.join(gone, "purchase_id", "left_semi")
                                   .select("purchase_line_id")),
     }
@@ -137,6 +144,6 @@ def receive_purchases(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
         "seq", "purchase_id", "accepted", "reason",
         F.when(F.col("accepted"), F.coalesce("units", F.lit(0))).cast("bigint").alias("units_added"))
     return out, {
-        "purchases": patch(t.purchases, "purchase_id", accepted, "received_by"),
+        "purchases": overwrite(t.purchases, "purchase_id", accepted, "received_by"),
         "products": restock(t.products, deltas),
     }

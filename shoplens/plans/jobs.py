@@ -451,16 +451,6 @@ def manager_reports(spark: SparkSession, path: str) -> DataFrame:
                                  sold_from=SOLD_FROM, sold_to=SOLD_TO)
 
 
-def apply_form_submissions(spark: SparkSession, path: str) -> DataFrame:
-    """Every change form applied to the shop tables; returns one outcome per submission."""
-    from shoplens.plans.apply_forms import apply_form_submissions as apply_all
-
-    work_dir(spark)
-    return apply_all(_t(spark, path), FORMS_AS_OF, new_folder(spark, "applied-forms"))
-
-
-# --- streams -----------------------------------------------------------------
-
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_folder(spark, name)
     return f"{base}/table", f"{base}/checkpoint"

@@ -10,66 +10,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.exprs import month_key
 from shoplens.sources.schemas import COLUMN_DEFAULTS, SHOP_TABLES
 
 MANIFEST = "_tables"
-MANIFEST_SCHEMA = ("table_name string, row_count bigint, partitions bigint, inherits array<string>, "
-                   "replaced_key string")
+MANIFEST_SCHEMA = "table_name string, row_count bigint, partitions bigint"
 
 
-class Appended:
-    """A table change that only adds rows: ``base`` keeps its files, ``rows`` are new.
+def appended(base: DataFrame, rows: DataFrame) -> DataFrame:
+    """``base`` with new rows."""
+    return base.unionByName(rows.select(*base.columns))
 
-    Written as part of a table set, only ``rows`` is written; the set's manifest
-    lists the files of ``base`` as inherited, so the table is never rewritten
-    for an append.
-    """
-
-    def __init__(self, base: DataFrame, rows: DataFrame):
-        self.base = base
-        self.rows = rows.select(*base.columns)
-
-    def frame(self) -> DataFrame:
-        return self.base.unionByName(self.rows)
-
-
-class Patched:
-    """A table change that replaces or removes a few rows by key.
-
-    Written as part of a table set, only the ``changed`` rows and the keys they
-    replace or remove are written; the set's manifest lists the files of
-    ``base`` as inherited, and readers drop inherited rows whose key was
-    replaced (merge on read). The large table is never rewritten for a patch.
-    """
-
-    def __init__(self, base: DataFrame, key: str, changed: DataFrame | None = None,
-                 removed: DataFrame | None = None):
-        self.base = base
-        self.key = key
-        self.rows = (changed if changed is not None else base.limit(0)).select(*base.columns)
-        keys = self.rows.select(key)
-        if removed is not None:
-            keys = keys.unionByName(removed.select(key))
-        self.keys = keys
 
-    def frame(self) -> DataFrame:
-        return self.base.join(self.keys.distinct(), self.key, "left_anti").unionByName(self.rows)
+def replaced(base: DataFrame, key: str, changed: DataFrame | None = None, removed: DataFrame | None = None
+             ) -> DataFrame:
+    """``base`` without the rows whose key is in ``changed`` or ``removed``, plus ``changed``."""
+    parts = [df.select(key) for df in (changed, removed) if df is not None]
+    keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    kept = base.join(keys.distinct(), key, "left_anti").select(*base.columns)
+    return kept if changed is None else appended(kept, changed)
 
 
-def as_frame(value: "DataFrame | Appended | Patched") -> DataFrame:
-    """The full table a change stands for."""
-    return value.frame() if isinstance(value, (Appended, Patched)) else value
-
-
-def _present_columns(spark: SparkSession, location: str, fmt: str) -> set[str] | None:
-    """Columns the files actually carry (Parquet footer or CSV header); None for JSON."""
-    if fmt == "parquet":
-        return set(spark.read.parquet(location).columns)
-    if fmt == "csv":
-        return set(spark.read.option("header", "true").csv(location).columns)
-    return None
+def _header(spark: SparkSession, location: str) -> list[str]:
+    """The column names of CSV files, in their order."""
+    return spark.read.option("header", "true").csv(location).columns
 
 
 def read_typed(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -89,70 +55,49 @@ def read_typed(spark: SparkSession, location: str, name: str, fmt: str = "parque
             parsed = parsed.withColumn(column, F.when(F.map_contains_key("k", column), F.col(column))
                                        .otherwise(F.lit(value).cast(schema[column].dataType)))
         return parsed.select(*schema.fieldNames())
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    df = reader.load(location)
-    present = _present_columns(spark, location, fmt) if defaults else None
-    for column, value in defaults.items():
-        if present is not None and column not in present:
-            df = df.withColumn(column, F.lit(value).cast(schema[column].dataType))
-    return df
+    if fmt == "csv":  # values belong to columns by position, so the schema follows the header
+        present = _header(spark, location)
+        named = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in present])
+        df = spark.read.schema(named).option("header", "true").csv(location)
+    else:
+        present = spark.read.format(fmt).load(location).columns if defaults else schema.names
+        df = spark.read.schema(schema).format(fmt).load(location)
+    for column in schema.names:
+        if column not in present:
+            df = df.withColumn(column, F.lit(defaults.get(column)).cast(schema[column].dataType))
+    return df.select(*schema.names)
 
 
 def source_location(path: str, name: str, fmt: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet" if fmt == "parquet" else f"{path.rstrip('/')}/{name}"
 
 
-def write_table_set(frames: dict[str, "DataFrame | Appended"], folder: str,
-                    partition_by: dict[str, str] | None = None) -> DataFrame:
-    """Write tables under ``folder/<name>`` then the manifest; returns the manifest
-    rows (table_name, row_count, partitions).
-
-    An ``Appended`` or ``Patched`` table writes only its new or changed rows
-    (and, for a patch, the replaced keys) and records the files it inherits;
-    its row count is left NULL, since counting would scan the inherited files.
-    """
+def write_table_set(frames: dict[str, DataFrame], folder: str, partition_by: dict[str, str] | None = None
+                    ) -> DataFrame:
+    """Write tables whole under ``folder/<name>`` then the manifest; returns the manifest
+    rows (table_name, row_count, partitions)."""
     if not frames:
         raise ValueError("nothing to write")
-    first = next(iter(frames.values()))
-    spark = (first.rows if isinstance(first, (Appended, Patched)) else first).sparkSession
+    spark = next(iter(frames.values())).sparkSession
     partition_by = partition_by or {}
     entries = []
-    for name, value in frames.items():
-        delta = isinstance(value, (Appended, Patched))
-        df = value.rows if delta else value
-        inherits = list(value.base.inputFiles()) if delta else []
-        key = value.key if isinstance(value, Patched) else None
+    for name, df in frames.items():
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(f"{folder}/{name}")
-        if key is not None:
-            value.keys.distinct().write.mode("errorifexists").parquet(f"{folder}/{name}.replaced")
         written = spark.read.parquet(f"{folder}/{name}")
         parts = written.select(F.countDistinct(partition_by[name])).first()[0] if name in partition_by else 1
-        rows = None if delta else written.count()
-        entries.append((name, rows, int(parts), inherits, key))
+        entries.append((name, written.count(), int(parts)))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").select(
-        "table_name", "row_count", "partitions")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}")
 
 
 def read_table_set(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables of a committed set (with inherited files); fails without a manifest."""
-    out = {}
-    for r in spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").collect():
-        own = spark.read.parquet(f"{folder}/{r.table_name}")
-        if r.inherits:
-            base = spark.read.schema(own.schema).parquet(*r.inherits)
-            if r.replaced_key:
-                replaced = spark.read.parquet(f"{folder}/{r.table_name}.replaced")
-                base = base.join(replaced, r.replaced_key, "left_anti")
-            own = base.unionByName(own)
-        out[r.table_name] = own
-    return out
+    """The tables of a committed set; fails without a manifest."""
+    names = [r.table_name for r in spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").collect()]
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
 
 
 def load_shop_tables(spark: SparkSession, path: str, fmt: str, target: str) -> DataFrame:
@@ -216,9 +161,3 @@ def read_database(spark: SparkSession, url: str, table_names: dict[str, str] | N
         frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
                                    else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return frames
-
-
-def compact_table_set(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write a set's tables whole (inherited files merged with their patches) to a
-    new folder ``target``, so later readers no longer merge on read."""
-    return write_table_set(read_table_set(spark, folder), target)

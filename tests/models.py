@@ -592,12 +592,11 @@ def upsert_customers(path):
     for c in customers.values():
         if c["email"] is not None:
             owners.setdefault(c["email"].lower(), set()).add(c["customer_id"])
-    claimed = {}
+    claimed = set()
     out = {}
     for i, r in enumerate(forms(path, "register", "customer_upsert")):
         insert = r["form"] == "register" or blank(r["body"].get("customer_id"))
         target = None if insert else pint(r["body"].get("customer_id"))
-        me = ("new", r["seq"]) if insert else ("row", target)
         email = text(r, "email").strip().lower()
         if r["form"] == "customer_upsert" and r["actor_role"] not in ("employee", "manager"):
             reason = "role"
@@ -607,10 +606,10 @@ def upsert_customers(path):
             reason = _name_phone(r, ("first_name", "last_name")) or _phone(r)
         if reason is None and email:
             others = owners.get(email, set()) - ({target} if not insert else set())
-            if others or (email in claimed and claimed[email] != me):
+            if others or email in claimed:
                 reason = "email_taken"
         if reason is None and email:
-            claimed.setdefault(email, me)
+            claimed.add(email)
         out[r["seq"]] = (r["form"], insert, reason is None, reason, target if not insert else None)
     return out
 
@@ -668,11 +667,10 @@ def upsert_employees(path, as_of):
     for e in employees.values():
         if e["email"] is not None:
             owners.setdefault(e["email"].lower(), set()).add(e["employee_id"])
-    claimed, out = {}, {}
+    claimed, out = set(), {}
     for r in forms(path, "employee_upsert"):
         insert = blank(r["body"].get("employee_id"))
         target = None if insert else pint(r["body"].get("employee_id"))
-        me = ("new", r["seq"]) if insert else ("row", target)
         hire_t, salary_t = text(r, "hire_date"), text(r, "salary")
         hire, salary = pdate(hire_t.strip()), number(salary_t)
         email = text(r, "email").strip().lower()
@@ -695,10 +693,10 @@ def upsert_employees(path, as_of):
                     reason = _phone(r)
         if reason is None and email:
             others = owners.get(email, set()) - ({target} if not insert else set())
-            if others or (email in claimed and claimed[email] != me):
+            if others or email in claimed:
                 reason = "email_taken"
         if reason is None and email:
-            claimed.setdefault(email, me)
+            claimed.add(email)
         out[r["seq"]] = (insert, reason is None, reason, target if not insert else None)
     return out
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from shoplens.operators import fulfilment, records, restocking
 from shoplens.plans.changes import run_change
 from shoplens.session import new_folder
-from shoplens.sources.io import as_frame, load_shop_tables, read_table_set, write_shop_tables
+from shoplens.sources.io import load_shop_tables, read_table_set, write_shop_tables
 from shoplens.sources.schemas import SHOP_TABLES
 from shoplens.sources.tables import Tables
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_appended_payments_read_back_whole(spark, sf0001):
@@ -85,34 +85,37 @@ def test_changed_tables_read_back_whole(spark, sf001, name, change):
     folder = out.inputFiles()[0].split("/outcomes/")[0]
     back = read_table_set(spark, folder)
     for table, value in expected.items():
-        assert _rows(back[table].select(*t[table].columns)) == _rows(as_frame(value)), table
+        assert _rows(back[table].select(*t[table].columns)) == _rows(value), table
 
 
-def test_form_application_tables_equal_step_by_step(spark, sf0001):
-    """The carried patches give the same tables as applying each change in full."""
-    from shoplens.plans.apply_forms import apply_form_submissions, steps
-
+def test_changes_build_on_each_other(spark, sf0001):
+    """Three changes in a row, each reading what the one before wrote, from tables in memory."""
     t = Tables.at(spark, sf0001)
-    folder = new_folder(spark, "test-apply")
-    apply_form_submissions(t, dt.date(2026, 1, 1), folder, materialise_below=0)
-    back = read_table_set(spark, folder)
-    current = t
-    for _, change in steps(dt.date(2026, 1, 1)):
-        _, changed = change(current)
-        current = current.replace(**{n: as_frame(v).checkpoint(eager=True) for n, v in changed.items()})
-    for name in SHOP_TABLES:
-        assert _rows(back[name].select(*t[name].columns)) == _rows(current[name]), name
-
-
-def test_compaction_keeps_rows(spark, sf0001):
-    from shoplens.sources.io import compact_table_set
-
+    held = {n: spark.createDataFrame(t[n].collect(), t[n].schema) for n in (*SHOP_TABLES, "form_submissions")}
+    manager = [(seq, None, 1, "manager", "supplier_delete", f'{{"supplier_id": "{seq}"}}') for seq in (1, 2, 3)]
+    for row in manager:
+        forms = spark.createDataFrame([row], t.form_submissions.schema)
+        out = run_change(spark, "test-chain", lambda f=forms: records.delete_suppliers(
+            Tables.of(spark, **{**held, "form_submissions": f})))
+        assert [r.accepted for r in out.collect()] == [True]
+        held.update({n: df for n, df in read_table_set(spark, out.inputFiles()[0].split("/outcomes/")[0]).items()
+                     if n in SHOP_TABLES})
+    gone = [1, 2, 3]
+    assert _rows(held["suppliers"]) == _rows(t.suppliers.filter(~F.col("supplier_id").isin(gone)))
+    for name in ("products", "purchases"):
+        kept = F.when(~F.col("supplier_id").isin(gone), F.col("supplier_id"))
+        key = t[name].columns[0]
+        assert _rows(held[name].select(key, "supplier_id")) == _rows(
+            t[name].select(key, kept.alias("supplier_id"))), name
+
+
+def test_csv_without_a_defaulted_column(spark, sf0001, tmp_path):
     t = Tables.at(spark, sf0001)
-    out = run_change(spark, "test-compact", lambda: records.delete_suppliers(t))
-    folder = out.inputFiles()[0].split("/outcomes/")[0]
-    target = new_folder(spark, "test-compacted")
-    manifest = {r.table_name: r.row_count for r in compact_table_set(spark, folder, target).collect()}
-    before, after = read_table_set(spark, folder), read_table_set(spark, target)
-    for name in before:
-        assert _rows(after[name]) == _rows(before[name]), name
-        assert manifest[name] == before[name].count()
+    for name in SHOP_TABLES:
+        df = t[name].drop("stock_quantity") if name == "products" else t[name]
+        df.write.option("header", "true").csv(str(tmp_path / "src" / name))
+    load_shop_tables(spark, str(tmp_path / "src"), "csv", str(tmp_path / "typed"))
+    typed = spark.read.parquet(str(tmp_path / "typed" / "products"))
+    columns = ["product_id", "selling_price", "supplier_id", "date_added"]
+    assert _rows(typed.select(*columns).fillna(-1)) == _rows(t.products.select(*columns).fillna(-1))
+    assert typed.filter("stock_quantity <> 0").isEmpty()
