@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids are kept at most; beyond that, those seen longest ago go first.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 1_400_000
 
 #: White space in a row, or at the end, where byte-level tokenizers join characters.
 _JOINED = re.compile(r"\s\s|\s\Z")
