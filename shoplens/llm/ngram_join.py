@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -27,7 +27,7 @@ BAND_NUMERATOR, BAND_DENOMINATOR = 5, 4
 TILE_ROWS, TILE_SHINGLES = 1024, 2_000_000
 BITMAP_BITS = 1024
 
-SETS = "doc_id long, set_a long, set_b long, n_shingles long, segments array<long>"
+SETS = "doc_id long, set_a long, set_b long, n_shingles long"
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -39,6 +39,12 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.unique(value[at[i]:at[i + 1]])
 
 
+def _empty_segments(size: int, segments: int) -> float:
+    """More segments than a set of ``size`` leaves empty in all but a few cases in ten thousand."""
+    mean = segments * (1 - 1 / segments) ** size
+    return mean + 3.5 * min(mean, size * size / (2 * segments)) ** 0.5
+
+
 @lru_cache(maxsize=4096)
 def _bands(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
     """The bands that a set of ``size`` takes part in: (lower end, segments, most empty segments).
@@ -54,7 +60,9 @@ def _bands(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
         if size <= largest:
             differ = (high - 1 + largest) * (100 - percent) // (100 + percent)
             if differ:  # else only equal sets are similar, and those are one already
-                spare = 1 + differ // 100
+                spare = 1
+                while spare < 20 * low and _empty_segments(low, differ + 1 + spare) > spare:
+                    spare += 1
                 out.append((low, differ + 1 + spare, spare))
         low = high
     return tuple(out)
@@ -69,7 +77,7 @@ def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     if len(values):
         spread = mix(values ^ np.uint64(0x5851F42D4C957F2D))
-        weights = (spread & np.uint64((1 << 40) - 1)).astype(np.float64)
+        weights = (spread & np.uint64((1 << 40) - 1) | np.uint64(1)).astype(np.float64)
         place = (spread >> np.uint64(40)).astype(np.int64)
         for low, count, spare in _bands(len(values), percent):
             segment = (place * count) >> 24
@@ -80,21 +88,28 @@ def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Two hashes of every text's whole set, and its size."""
     for batch in batches:
-        a, b, sizes, keys = [], [], [], []
+        rows = []
         for values in shingle_sets(batch.column(1), n):
             spread = mix(values)
-            a.append(int(np.sum(spread, dtype=np.uint64).view(np.int64)))
-            b.append(int(np.bitwise_xor.reduce(mix(spread + values)).view(np.int64)) if len(values) else 0)
-            sizes.append(len(values))
-            keys.append(segment_keys(values, percent))
-        offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-        flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(offsets), flat)],
-            ["doc_id", "set_a", "set_b", "n_shingles", "segments"])
+            other = np.bitwise_xor.reduce(mix(spread + values)) if len(values) else np.uint64(0)
+            rows.append((np.sum(spread, dtype=np.uint64).view(np.int64), other.view(np.int64), len(values)))
+        columns = np.array(rows, np.int64).reshape(-1, 3).T
+        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)],
+                                         ["doc_id", "set_a", "set_b", "n_shingles"])
+
+
+def _segments(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Every text's segment keys, some thousand texts at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            rows = batch.slice(first, 1000)
+            keys = [segment_keys(values, percent) for values in shingle_sets(rows.column(1), n)]
+            owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), rows.column(0).take(pa.array(owner))],
+                                             ["segment", "doc_id"])
 
 
 def _bitmap(values: np.ndarray) -> np.ndarray:
@@ -204,14 +219,13 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     shingles and no links. Repeated rows give repeated results.
     """
     texts = documents.select("doc_id", "text")
-    sets = saved(texts.mapInArrow(partial(_describe, n=n, percent=percent), SETS), "sets")
+    sets = saved(texts.mapInArrow(partial(_describe, n=n), SETS), "sets")
     same = ["set_a", "set_b", "n_shingles"]
     first = saved(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "distinct_sets")
 
-    keys = sets.select("doc_id", "segments").join(first.select("doc_id"), "doc_id", "left_semi") \
-        .select("doc_id", F.explode("segments").alias("segment")).repartition("segment")
-    least = keys.groupBy("segment").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    near = keys.join(least.where("least < most"), "segment").where("doc_id > least").select("doc_id", "least")
+    keys = texts.mapInArrow(partial(_segments, n=n, percent=percent), "segment long, doc_id long")
+    least = F.min("doc_id").over(Window.partitionBy("segment"))
+    near = keys.withColumn("least", least).where("doc_id > least").select("doc_id", "least")
     candidates = connected_components(near).withColumnRenamed("node", "doc_id")
 
     members = candidates.join(first.select("doc_id", "n_shingles"), "doc_id")
