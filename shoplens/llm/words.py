@@ -2,7 +2,7 @@
 
 A word's hash is a sum over its bytes, read off one running sum per buffer, so
 no Python object is made per word. Buffers are cut at document borders into
-pieces of about a megabyte, which bounds memory whatever a batch holds.
+pieces of a quarter megabyte, which bounds memory whatever a batch holds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _random = np.random.default_rng(7)
 BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -91,7 +91,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash step and of its inverse for positions below ``n``, kept between calls."""
-    return _powers(1 << max(21, int(n).bit_length()))
+    return _powers(1 << max(19, int(n).bit_length()))
 
 
 def lower_latin(text: np.ndarray) -> np.ndarray:
