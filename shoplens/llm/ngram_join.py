@@ -2,9 +2,9 @@
 
 Equal sets are collapsed first. The rest is cut by size into bands whose
 members could be similar, and each band's set into so many hashed segments that
-a similar pair must agree on one of them; documents sharing a segment form a
-tile. Inside a tile, bits of hashed bitmaps bound each pair's overlap from
-above, and only pairs that can still reach the threshold are intersected.
+a similar pair must agree on one of them; documents linked by shared segments
+form a tile. Inside a tile, bits of hashed bitmaps bound each pair's overlap
+from above, and only pairs that can still reach the threshold are intersected.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -24,7 +24,8 @@ from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
 #: Each size band reaches to 5/4 of its lower end.
 BAND_NUMERATOR, BAND_DENOMINATOR = 5, 4
 #: Documents compared with each other in one task, and the shingles that they may hold.
-TILE_ROWS, TILE_SHINGLES = 65_536, 4_000_000
+TILE_ROWS, TILE_SHINGLES = 16_384, 4_000_000
+#: Bits of the smallest bitmaps.
 BITMAP_BITS = 1024
 
 SETS = "doc_id long, set_a long, set_b long, n_shingles long"
@@ -113,11 +114,21 @@ def _segments(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
 
 
 def _bitmap(values: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_BITS, np.uint8)
-    bits[(values & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = 1
+    """One bit per hash, in a power of two of bits that grows with the set."""
+    width = max(BITMAP_BITS, 1 << len(values).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[(values & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits)
 
 
+def same_width(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of 64-bit words, wider ones folded to the width of the narrowest."""
+    width = min(map(len, bitmaps)) // 8
+    if width == max(map(len, bitmaps)) // 8:
+        return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, width)
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width)) for b in bitmaps])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Replace each text by its sorted shingle hashes and their bitmap."""
     for batch in batches:
@@ -146,9 +157,10 @@ class Forest:
         self.parent[max(i, j)] = min(i, j)
 
 
-def compare_tile(ids: np.ndarray, sets: list[np.ndarray], bitmaps: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect a tile's documents exactly as all its similar pairs would."""
-    sizes = np.array([len(s) for s in sets])
+def compare_tile(ids: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, sets: list[np.ndarray] | None,
+                 percent: int) -> list[tuple[int, int]]:
+    """Links that connect a tile's documents exactly as all its similar pairs would;
+    without ``sets``, as all pairs would that may be similar by their bitmaps."""
     order = np.argsort(sizes, kind="stable")
     sizes, bitmaps = sizes[order], bitmaps[order]
     forest, links = Forest(len(ids)), []
@@ -164,37 +176,85 @@ def compare_tile(ids: np.ndarray, sets: list[np.ndarray], bitmaps: np.ndarray, p
         for j in (np.flatnonzero(bound >= need) + i + 1).tolist():
             if forest.find(i) == forest.find(j):
                 continue
-            a, b = sets[order[i]], sets[order[j]]
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            if int((b[at] == a).sum()) >= need[j - i - 1]:
-                forest.join(i, j)
-                links.append((int(ids[order[i]]), int(ids[order[j]])))
+            if sets is not None:
+                a, b = sets[order[i]], sets[order[j]]
+                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+                if int((b[at] == a).sum()) < need[j - i - 1]:
+                    continue
+            forest.join(i, j)
+            links.append((int(ids[order[i]]), int(ids[order[j]])))
     return links
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for tile in groups(batches, "tile"):
-        ids = tile.column("doc_id").to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
-        bitmaps = np.frombuffer(b"".join(tile.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
-        links = compare_tile(ids, sets, bitmaps, percent)
+        ids, sizes = tile.column("doc_id").to_numpy(), tile.column("size").to_numpy()
+        bitmaps = same_width(tile.column("bitmap").to_pylist())
+        sets = None
+        if "shingles" in tile.column_names:
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
+        links = compare_tile(ids, sizes, bitmaps, sets, percent)
         if links:
             a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each candidate group's documents into tiles so that every two of them of
-    compatible size meet in one.
+def _links(texts: DataFrame, places: DataFrame, n: int, percent: int, exact: bool) -> DataFrame:
+    """Compare the documents that meet in each place, by their sets (``exact``) or bitmaps alone."""
+    described = texts.join(_tiles(places), "doc_id").mapInArrow(
+        partial(_signatures, n=n), "doc_id long, tiles array<long>, shingles binary, bitmap binary")
+    size = (F.octet_length("shingles") / 8).cast("long").alias("size")
+    return (described.select("doc_id", "tiles", size, "bitmap", *["shingles"] * exact)
+            .select(F.explode("tiles").alias("tile"), "doc_id", "size", "bitmap", *["shingles"] * exact)
+            .repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(partial(_compare, percent=percent), "a long, b long"))
+
+
+def _blocks() -> Column:
+    """Into how many blocks a group's documents must be dealt to fit in tiles."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES))
 
-    A group that fits is one tile. A larger one is cut by size into bands and
+
+def _places(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Where candidates (doc_id, n_shingles, component) meet: (place, doc_id, n_shingles).
+
+    A candidate group that fits in a tile is one place. Larger ones are mostly
+    chains of unlike documents with common lines. There, the documents of every
+    shared segment are compared by their small bitmaps first, and the groups
+    that are still linked then are the places.
+    """
+    sized = members.join(members.groupBy("component").agg(_blocks().alias("blocks")), "component")
+    whole = sized.where("blocks = 1").select(F.col("component").alias("place"), "doc_id", "n_shingles")
+    large = saved(sized.where("blocks > 1").select("doc_id", "n_shingles"), "large")
+    if large.isEmpty():
+        return whole
+
+    their_texts = texts.join(large, "doc_id", "left_semi")
+    keys = saved(their_texts.mapInArrow(partial(_segments, n=n, percent=percent), "segment long, doc_id long"),
+                 "segments")
+    who = F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who")
+    shared = keys.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), who)
+    once = shared.where("least < most").groupBy("members", "least", "most", "who").agg(
+        F.min("segment").alias("segment"))
+    meeting = saved(keys.join(once.select("segment"), "segment").join(large, "doc_id").select(
+        F.col("segment").alias("place"), "doc_id", "n_shingles"), "meeting")
+    near = connected_components(_links(their_texts, meeting, n, percent, exact=False))
+    return whole.unionByName(near.withColumnRenamed("node", "doc_id").join(large, "doc_id").select(
+        F.col("component").alias("place"), "doc_id", "n_shingles"))
+
+
+def _tiles(places: DataFrame) -> DataFrame:
+    """Deal each place's documents into tiles so that every two of them of compatible
+    size meet in one: (doc_id, tiles).
+
+    A place that fits is one tile. A larger one is cut by size into bands and
     each band by hash into blocks, and every two blocks of the same or of
     neighbouring bands make a tile.
     """
     band = F.floor(F.log("n_shingles") / F.log(F.lit(2.0))).cast("int")
-    totals = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("blocks"))
-    dealt = (members.join(totals, "component").withColumn("band", F.when(F.col("blocks") == 1, 0).otherwise(band))
+    totals = places.groupBy("place").agg(_blocks().alias("blocks"))
+    dealt = (places.join(totals, "place").withColumn("band", F.when(F.col("blocks") == 1, 0).otherwise(band))
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     inner = F.transform(every, lambda x: F.struct(
@@ -205,7 +265,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     down = F.transform(every, lambda x: F.struct(
         (F.col("band") - 1).alias("band"), F.lit(1).alias("step"), x.alias("one"), F.col("block").alias("two")))
     tiles = F.when(F.col("blocks") == 1, inner).otherwise(F.concat(inner, up, down))
-    return dealt.select("doc_id", F.transform(tiles, lambda t: F.xxhash64("component", t)).alias("tiles"))
+    return dealt.select("doc_id", F.transform(tiles, lambda t: F.xxhash64("place", t)).alias("tiles")).groupBy(
+        "doc_id").agg(F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles"))
 
 
 def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -228,12 +289,8 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     near = keys.withColumn("least", least).where("doc_id > least").select("doc_id", "least")
     candidates = connected_components(near).withColumnRenamed("node", "doc_id")
 
-    members = candidates.join(first.select("doc_id", "n_shingles"), "doc_id")
-    described = texts.join(_tiles(members), "doc_id").mapInArrow(
-        partial(_signatures, n=n), "doc_id long, tiles array<long>, shingles binary, bitmap binary")
-    links = (described.select(F.explode("tiles").alias("tile"), "doc_id", "shingles", "bitmap")
-             .repartition("tile").sortWithinPartitions("tile")
-             .mapInArrow(partial(_compare, percent=percent), "a long, b long"))
+    members = saved(candidates.join(first.select("doc_id", "n_shingles"), "doc_id"), "candidates")
+    links = _links(texts, saved(_places(members, texts, n, percent), "places"), n, percent, exact=True)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
 
     named = first.withColumnRenamed("doc_id", "first_id").join(linked, "first_id", "left").select(
