@@ -21,7 +21,7 @@ def delivery_queue(t: Tables) -> DataFrame:
     deliveries = t.deliveries.select("order_id", "delivery_address", F.col("employee_id").alias("courier_id"),
                                      "scheduled_date")
     return (
-        with_totals(ready, t).join(customers, "customer_id", "left").join(deliveries, "order_id", "left")
+        with_totals(ready, t, selected=True).join(customers, "customer_id", "left").join(deliveries, "order_id", "left")
         .select("order_id", "order_date", "total", "customer_id", "customer_name", "phone_number",
                 "delivery_address", "courier_id", "scheduled_date",
                 F.col("courier_id").isNotNull().alias("is_assigned"))
@@ -35,7 +35,7 @@ def courier_worklist(t: Tables) -> DataFrame:
     assigned = t.deliveries.filter(F.col("employee_id").isNotNull()).select(
         F.col("employee_id").alias("courier_id"), "order_id", "scheduled_date", "delivery_address")
     return (
-        with_totals(assigned.join(open_orders, "order_id", "inner"), t)
+        with_totals(assigned.join(open_orders, "order_id", "inner"), t, selected=True)
         .join(t.customers.select("customer_id", full_name("first_name", "last_name").alias("customer_name")),
               "customer_id", "left")
         .select("courier_id", "order_id", "status", "order_date", "scheduled_date", "delivery_address", "total",

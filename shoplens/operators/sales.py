@@ -22,13 +22,17 @@ COMPLETED = "Completed"
 DEFAULT_DAYS = 30
 
 
-def line_totals(t: Tables) -> DataFrame:
-    """Per order id present in the lines: total, line count and units."""
+def line_totals(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Per order id present in the lines: total, line count and units; with
+    ``orders``, only for those, so that no other order's lines are summed."""
     shared = t.derived("line_totals")
     if shared is not None:
         return shared
+    lines = t.order_lines
+    if orders is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     return (
-        t.order_lines
+        lines
         .groupBy("order_id")
         .agg(
             F.sum(amount("quantity", "price_per_unit")).cast(MONEY_SUM).alias("total"),
@@ -38,10 +42,14 @@ def line_totals(t: Tables) -> DataFrame:
     )
 
 
-def with_totals(orders: DataFrame, t: Tables) -> DataFrame:
-    """Left-join order-level totals onto ``orders``; 0 for orders without lines."""
+def with_totals(orders: DataFrame, t: Tables, selected: bool = False) -> DataFrame:
+    """Left-join order-level totals onto ``orders``; 0 for orders without lines.
+
+    ``selected`` says that ``orders`` are a small part of all orders: their
+    lines are then picked out before the sum.
+    """
     return (
-        orders.join(line_totals(t), "order_id", "left")
+        orders.join(line_totals(t, orders if selected else None), "order_id", "left")
         .withColumn("total", or_zero("total", MONEY_SUM))
         .withColumn("line_count", or_zero("line_count"))
         .withColumn("units", or_zero("units"))
@@ -197,7 +205,7 @@ def recent_orders(t: Tables, as_of: dt.date, days: object = DEFAULT_DAYS) -> Dat
     named = orders.join(
         t.customers.select("customer_id", full_name("first_name", "last_name").alias("customer_name")),
         "customer_id", "inner")
-    return with_totals(named, t).select(
+    return with_totals(named, t, selected=True).select(
         "order_id", "order_date", "status", "total", "customer_id", "customer_name")
 
 

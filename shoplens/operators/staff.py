@@ -112,7 +112,7 @@ def employee_recent_orders(t: Tables, n: int = 10) -> DataFrame:
         .filter(F.col("rank") <= int(n))
     )
     return (
-        with_totals(ranked, t)
+        with_totals(ranked, t, selected=True)
         .join(t.customers.select("customer_id", full_name("first_name", "last_name").alias("customer_name")),
               "customer_id", "left")
         .select("employee_id", "rank", "order_id", "order_date", "status", "total", "customer_name")

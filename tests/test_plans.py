@@ -40,6 +40,15 @@ def test_top_products_aggregates_before_joining(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("name", [
+    "recent_orders", "delivery_queue", "courier_worklist", "order_search", "order_search_summary",
+    "customer_recent_orders", "employee_recent_orders"])
+def test_only_lines_of_selected_orders_are_summed(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    sums = plan.index("quantity", plan.index("Aggregate [order_id"))
+    assert "LeftSemi" in plan[sums:], name
+
+
 def test_recent_orders_per_customer_cut_before_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
