@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import fulfilment, records, restocking
 from shoplens.plans.changes import run_change
+from shoplens.plans.ingest import write_form_requests
 from shoplens.session import new_folder
 from shoplens.sources.io import load_shop_tables, read_table_set, write_shop_tables
 from shoplens.sources.schemas import SHOP_TABLES
@@ -119,3 +120,14 @@ def test_csv_without_a_defaulted_column(spark, sf0001, tmp_path):
     columns = ["product_id", "selling_price", "supplier_id", "date_added"]
     assert _rows(typed.select(*columns).fillna(-1)) == _rows(t.products.select(*columns).fillna(-1))
     assert typed.filter("stock_quantity <> 0").isEmpty()
+
+
+def test_parsed_forms_hold_no_card_data(spark, tmp_path):
+    payload = '{"payment_method": "Card", "card_number": "4000123412341234", "card_cvv": "987"}'  # made up for the test
+    log = spark.createDataFrame(
+        [(1, None, 5, "customer", "checkout", payload)],
+        "seq long, ts timestamp, actor_id long, actor_role string, form string, payload string")
+    write_form_requests(log, str(tmp_path / "forms"))
+    for table in ("parsed", "requests/checkout"):
+        stored = str(spark.read.parquet(str(tmp_path / "forms" / table)).collect())
+        assert "Card" in stored and "4000123412341234" not in stored and "987" not in stored
