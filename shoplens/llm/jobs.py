@@ -71,5 +71,6 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     """Every document's fingerprint, how far an edit moves it, and the first document near it (near_id)."""
-    prints = saved(fingerprints.edited_fingerprints(_table(spark, path, "documents")), "document_fingerprints")
-    return prints.join(fingerprints.near_fingerprints(prints), "fingerprint").select(*prints.columns, "near_id")
+    documents = _table(spark, path, "documents")
+    prints = saved(fingerprints.edited_fingerprints(documents), "document_fingerprints")
+    return prints.join(fingerprints.near_documents(documents, prints), "fingerprint").select(*prints.columns, "near_id")

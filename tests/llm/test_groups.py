@@ -121,6 +121,18 @@ def test_near_fingerprints_equal_brute_force(spark, monkeypatch):
     assert got == {f"{v:032x}": group[i] for i, v in reversed(list(enumerate(values)))}
 
 
+def test_near_documents_with_scattered_edits(spark):
+    texts = []
+    for family in range(20):
+        base = [f"{w}{k}" for k, w in enumerate(words_of(family, 200))]
+        changed = [f"new{k}" if k % 50 == 25 else w for k, w in enumerate(base)]  # 176 of 216 five-word runs shared
+        texts += [" ".join(base), " ".join(changed)]
+    docs = spark.createDataFrame([(i, t, None, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    prints = fingerprints.edited_fingerprints(docs)
+    near = {r.fingerprint: r.near_id for r in fingerprints.near_documents(docs, prints).collect()}
+    assert [near[r.fingerprint] for r in prints.orderBy("doc_id").collect()] == [i - i % 2 for i in range(40)]
+
+
 def test_equal_texts_have_equal_simhashes():
     a, b, c = fingerprints.simhash(pa.array(["a b c", "A b c", None]))
     assert (a == b).all() and not c.any()
