@@ -1,15 +1,15 @@
 """Benchmark passages inside documents.
 
-Windows as long as a benchmark item slide over each document; a SimHash of a
-window's words finds the items within a Hamming radius through block tables,
-and the weighted similarity of their word shingles decides. Windows that share
-no shingle with any item of their length have similarity 0 and are skipped.
+The weighted similarity of word shingles decides whether a window of a document
+repeats a benchmark item; a shingle weighs less the more items hold it. No
+window can be similar to an item without one of the item's rarest shingles, so
+these bring documents and items together, and every window is compared then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,186 +17,146 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
-from shoplens.llm.words import (ALPHANUMERIC, Hasher, Piece, lower_latin, pieces, row_bounds, shingles, words)
+from shoplens.llm.words import ALPHANUMERIC, Hasher, Piece, lower_latin, pieces, row_bounds, shingles, words
 
-#: Items indexed at once; more are taken in several passes over the documents.
-ITEMS_PER_PASS = 20_000
-FINGERPRINT_BITS = 64
+#: Leading bits of a shingle's hash that choose its place in a filter of 4 MB, in 64-bit words.
+FILTER_BITS = 25
 
-LEAKS = ("doc_id long, item_id long, start_char long, n_chars long, similarity double")
+LEAKS = "doc_id long, item_id long, start_char long, n_chars long, similarity double"
 
 
-def _bits(values: np.ndarray) -> np.ndarray:
-    return np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
+def _words(piece: Piece):
+    return words(piece, ALPHANUMERIC, Hasher(lower_latin(piece.text), fold=False))
 
 
-def window_fingerprints(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of the ``length`` words from each start: the majority of every hash bit."""
-    total = np.zeros((len(values) + 1, FINGERPRINT_BITS), np.int32)
-    np.cumsum(_bits(values), axis=0, dtype=np.int32, out=total[1:])
-    majority = 2 * (total[starts + length] - total[starts]) > length
-    return np.packbits(majority, axis=1).view(np.uint64).ravel()
+def _item_shingles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Every item's distinct shingles and their counts; items of fewer than ``n`` words have none."""
+    for batch in batches:
+        for piece in pieces(batch.column("text")):
+            row, value, _ = shingles(_words(piece), n, short=False)
+            at = row_bounds(row, len(piece))
+            for i in np.flatnonzero(at[1:] > at[:-1]).tolist():
+                values, counts = np.unique(value[at[i]:at[i + 1]], return_counts=True)
+                item = np.full(len(values), batch.column("item")[piece.first + i].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(item), pa.array(values.view(np.int64)), pa.array(counts)],
+                                                 ["item", "shingle", "count"])
 
 
-class BlockIndex:
-    """All fingerprints within ``radius`` bits of a given one.
+def _columns(cell: pa.ListScalar) -> list[np.ndarray]:
+    """The fields of a list of structs, sorted by the first, which holds hashes."""
+    first, *others = (x.to_numpy(zero_copy_only=False) for x in cell.values.flatten())
+    order = np.argsort(first.view(np.uint64))
+    return [first.view(np.uint64)[order], *(x[order] for x in others)]
 
-    The bits are cut into ``radius + 1`` blocks: two fingerprints that close
-    agree on at least one whole block.
-    """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        borders = np.linspace(0, FINGERPRINT_BITS, radius + 2).astype(int)
-        self.blocks = []
-        for low, high in zip(borders, borders[1:]):
-            block = self._block(fingerprints, low, high)
-            order = np.argsort(block, kind="stable")
-            self.blocks.append((low, high, order, block[order]))
-
-    @staticmethod
-    def _block(fingerprints: np.ndarray, low: int, high: int) -> np.ndarray:
-        return (fingerprints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
-
-    def search(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``wanted`` and in the index of every pair within the radius."""
-        found = []
-        for low, high, order, block in self.blocks:
-            keys = self._block(wanted, low, high)
-            left, right = np.searchsorted(block, keys, "left"), np.searchsorted(block, keys, "right")
-            count = right - left
-            query = np.repeat(np.arange(len(wanted)), count)
-            step = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
-            item = order[np.repeat(left, count) + step]
-            near = np.bitwise_count(wanted[query] ^ self.fingerprints[item]) <= self.radius
-            found.append(query[near] * len(order) + item[near])
-        both = np.unique(np.concatenate(found))
-        return both // len(self.fingerprints), both % len(self.fingerprints)
-
-
-class ItemIndex:
-    """Benchmark items by length, with their shingles' weights."""
-
-    def __init__(self, items: list[tuple[int, str]], n: int, radius: int):
-        self.n = n
-        column = pa.array([text for _, text in items], pa.string())
-        self.ids, values, self.shingles = [], [], []
-        for piece in pieces(column):
-            found = _words(piece)
-            row, value, _ = shingles(found, n, short=False)
-            word_at, at = row_bounds(found.row, len(piece)), row_bounds(row, len(piece))
-            for i in range(len(piece)):
-                if at[i] < at[i + 1]:  # items of fewer than n words can't be told from common speech
-                    self.ids.append(items[piece.first + i][0])
-                    values.append(found.value[word_at[i]:word_at[i + 1]])
-                    self.shingles.append(np.unique(value[at[i]:at[i + 1]], return_counts=True))
-        self.lengths = np.array([len(v) for v in values], np.int64)
-        self.known, shared = np.unique(np.concatenate([s for s, _ in self.shingles] or [np.zeros(0, np.uint64)]),
-                                       return_counts=True)
-        self.weight = 1.0 / shared
-        at_length = {(int(k), int(length)) for (s, _), length in zip(self.shingles, self.lengths)
-                     for k in np.searchsorted(self.known, s)}
-        self.known_lengths: list[list[int]] = [[] for _ in self.known]
-        for k, length in at_length:
-            self.known_lengths[k].append(length)
-        self.by_length = {}
-        for length in np.unique(self.lengths).tolist():
-            members = np.flatnonzero(self.lengths == length)
-            prints = np.concatenate([window_fingerprints(values[i], np.zeros(1, np.int64), length) for i in members])
-            self.by_length[length] = (members, BlockIndex(prints, radius))
-
-    def similarity(self, window: np.ndarray, item: int) -> float:
-        """Weighted Jaccard similarity of a window's shingles and an item's; shingles that
-        several items hold weigh less."""
-        values, counts = np.unique(window, return_counts=True)
-        own, own_counts = self.shingles[item]
-        every = np.union1d(values, own)
-        a, b = np.zeros(len(every)), np.zeros(len(every))
-        a[np.searchsorted(every, values)], b[np.searchsorted(every, own)] = counts, own_counts
-        place = np.minimum(np.searchsorted(self.known, every), len(self.known) - 1)
-        weight = np.where(self.known[place] == every, self.weight[place], 1.0)
-        return float((weight * np.minimum(a, b)).sum() / (weight * np.maximum(a, b)).sum())
-
-    def search(self, values: np.ndarray, shingle: np.ndarray, threshold: float) -> list[tuple[int, int, int, float]]:
-        """(item, first word, words, similarity) of each place in one document that matches an item."""
-        place = np.minimum(np.searchsorted(self.known, shingle), len(self.known) - 1)
-        seeds = np.flatnonzero(self.known[place] == shingle)
-        near: dict[int, list[int]] = {}
-        for seed in seeds.tolist():
-            for length in self.known_lengths[place[seed]]:
-                near.setdefault(length, []).append(seed)
-        out = []
-        for length, at in near.items():
-            if length > len(values):
-                continue
-            marks = np.zeros(len(values) + 2, np.int64)
-            np.add.at(marks, np.maximum(np.array(at) + self.n - length, 0), 1)
-            np.add.at(marks, np.array(at) + 1, -1)
-            starts = np.flatnonzero(np.cumsum(marks)[:len(values) - length + 1])
-            if not len(starts):
-                continue
-            low, high = int(starts[0]), int(starts[-1]) + length
-            members, index = self.by_length[length]
-            window, item = index.search(window_fingerprints(values[low:high], starts - low, length))
-            best: dict[tuple[int, int], tuple[float, int]] = {}
-            for start, i in zip(starts[window].tolist(), members[item].tolist()):
-                score = self.similarity(shingle[start:start + length - self.n + 1], i)
-                key = (i, start // length)
-                if score >= threshold and score > best.get(key, (0.0, 0))[0]:
-                    best[key] = (score, start)
-            kept: dict[int, tuple[float, int]] = {}
-            for (i, _), (score, start) in sorted(best.items()):
-                if i in kept and start < kept[i][1] + length:  # the same place, seen from two windows
-                    kept[i] = max(kept[i], (score, start))
-                    continue
-                if i in kept:
-                    out.append((i, kept[i][1], length, kept[i][0]))
-                kept[i] = (score, start)
-            out += [(i, start, length, score) for i, (score, start) in kept.items()]
-        return out
+def _rarest(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The fewest shingles of each item without which the rest is too light to reach the threshold."""
+    for batch in batches:
+        for item, cell in zip(batch.column("item").to_pylist(), batch.column("profile")):
+            value, count, items = _columns(cell)
+            order = np.argsort(items, kind="stable")
+            weight = np.cumsum((count / items)[order])
+            enough = int(np.searchsorted(weight, (1 - threshold) * weight[-1] * (1 + 1e-9), "right")) + 1
+            chosen = value[order[:enough]].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(np.full(len(chosen), item, np.int64))],
+                                             ["shingle", "item"])
 
 
-def _words(piece: Piece):
-    return words(piece, ALPHANUMERIC, Hasher(lower_latin(piece.text), fold=False))
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the places of all ``shingle`` hashes."""
+    found = hashes.groupBy(F.shiftrightunsigned("shingle", 70 - FILTER_BITS).alias("word")).agg(F.expr(
+        f"bit_or(shiftleft(1L, cast(shiftrightunsigned(shingle, {64 - FILTER_BITS}) & 63 as int)))").alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
 
 
-def _find(batches: Iterator[pa.RecordBatch], index: ItemIndex, threshold: float) -> Iterator[pa.RecordBatch]:
+def _passes(bitmap: np.ndarray, value: np.ndarray) -> np.ndarray:
+    place = value >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _suspects(batches: Iterator[pa.RecordBatch], n: int, rare: np.ndarray,
+              known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The documents that may hold a rare shingle, with all their shingles that items may hold."""
     for batch in batches:
-        rows = []
-        for piece in pieces(batch.column(1)):
-            found = _words(piece)
-            row, value, at = shingles(found, index.n, short=False)
-            place = np.minimum(np.searchsorted(index.known, value), len(index.known) - 1)
-            word_at, shingle_at = row_bounds(found.row, len(piece)), row_bounds(row, len(piece))
-            for i in np.unique(row[index.known[place] == value]).tolist():
-                own = slice(word_at[i], word_at[i + 1])
-                for item, start, length, score in index.search(
-                        found.value[own], value[shingle_at[i]:shingle_at[i + 1]], threshold):
-                    first, last = found.start[own][start], found.end[own][start + length - 1]
-                    opens = (piece.text[piece.offsets[i]:last] & 0xC0) != 0x80  # first bytes of code points
-                    before = int(opens[:first - piece.offsets[i]].sum())
-                    rows.append((batch.column(0)[piece.first + i].as_py(), index.ids[item], before,
-                                 int(opens.sum()) - before, score))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], schema=pa.schema(
-                [("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_char", pa.int64()),
-                 ("n_chars", pa.int64()), ("similarity", pa.float64())]))
+        for piece in pieces(batch.column("text")):
+            row, value, _ = shingles(_words(piece), n, short=False)
+            at = row_bounds(row, len(piece))
+            rows = np.unique(row[_passes(rare, value)])
+            if len(rows):
+                own = [value[at[i]:at[i + 1]] for i in rows]
+                held = [np.unique(x[_passes(known, x)]).view(np.int64) for x in own]
+                some = batch.take(pa.array(rows + piece.first))
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(held, pa.list_(pa.int64()))],
+                                                 ["doc_id", "text", "known"])
+
+
+class Document:
+    """A document's words and its weighted shingles."""
+
+    def __init__(self, text: pa.Array, known: pa.ListScalar, n: int):
+        piece = next(pieces(text))
+        self.n, self.words = n, _words(piece)
+        self.value = shingles(self.words, n, short=False)[1]
+        shingle, items = _columns(known)
+        place = np.minimum(np.searchsorted(shingle, self.value), len(shingle) - 1)
+        self.weight = np.where(shingle[place] == self.value, 1.0 / items[place], 1.0)
+        self.chars = np.append(0, np.cumsum((piece.text & 0xC0) != 0x80))  # first bytes of code points
+
+    def places(self, profile: pa.ListScalar, threshold: float) -> list[tuple[int, int, float]]:
+        """(first character, characters, similarity) of each place that matches an item: the best
+        of overlapping windows. A document shorter than the item is one window."""
+        own, count, items = _columns(profile)
+        total = float((count / items).sum())
+        span = min(int(count.sum()), len(self.value))
+        at = np.minimum(np.searchsorted(own, self.value), len(own) - 1)
+        shared = own[at] == self.value
+
+        def windows(weight: np.ndarray) -> np.ndarray:
+            running = np.append(0.0, np.cumsum(weight))
+            return running[span:] - running[:-span]
+
+        most = np.minimum(windows(self.weight * shared), total)  # repeated shingles may count too often
+        possible = most >= threshold * (windows(self.weight) + total - most) - 1e-6 * total
+        best: list[tuple[int, float]] = []
+        for start in np.flatnonzero(possible).tolist():
+            window = slice(start, start + span)
+            _, first, times = np.unique(self.value[window], return_index=True, return_counts=True)
+            weight, item = self.weight[window][first], at[window][first]
+            both = float((weight * np.minimum(times, count[item] * shared[window][first])).sum())
+            score = both / (float((weight * times).sum()) + total - both)
+            if score < threshold:
+                continue
+            if not best or start >= best[-1][0] + span + self.n - 1:
+                best.append((start, score))
+            elif score > best[-1][1]:
+                best[-1] = (start, score)
+        out = []
+        for start, score in best:
+            first = int(self.chars[self.words.start[start]])
+            last = int(self.chars[self.words.end[start + span + self.n - 2]])
+            out.append((first, last - first, score))
+        return out
 
 
-def _passes(benchmark: DataFrame, n: int, radius: int) -> Iterator[ItemIndex]:
-    """Indexes over at most ITEMS_PER_PASS items each, so what a task holds has a fixed bound."""
-    items: list[tuple[int, str]] = []
-    for r in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
-        items.append((r.item_id, r.text))
-        if len(items) == ITEMS_PER_PASS:
-            yield ItemIndex(items, n, radius)
-            items = []
-    if items:
-        yield ItemIndex(items, n, radius)
+def _compare(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Each document is followed by the items to compare it with."""
+    document, doc_id = None, None
+    for batch in batches:
+        rows = []
+        for k, item_id in enumerate(batch.column("item_id").to_pylist()):
+            if batch.column("text")[k].is_valid:
+                document = Document(batch.column("text").slice(k, 1), batch.column("weights")[k], n)
+                doc_id = batch.column("doc_id")[k].as_py()
+            else:
+                rows += [(doc_id, item_id, *place) for place in document.places(batch.column("profile")[k], threshold)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
+                zip(*rows), [pa.int64()] * 4 + [pa.float64()])], ["doc_id", "item_id", "start_char", "n_chars", "similarity"])
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 5, threshold: float = 0.8,
-                    radius: int = 11) -> DataFrame:
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Places in ``documents`` (doc_id, text) that repeat an item of ``benchmark`` (item_id, text).
 
     Returns one row per document, item and place: doc_id, item_id, start_char
@@ -205,12 +165,28 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 5, thre
     digits in any case. Null and empty texts hold nothing; items of fewer than
     ``n`` words are not searched for; repeated rows give repeated results.
     """
-    texts = documents.select("doc_id", "text")
-    found = [texts.mapInArrow(partial(_find, index=index, threshold=threshold), LEAKS)
-             for index in _passes(benchmark, n, radius) if index.ids]
-    if not found:
-        return texts.sparkSession.createDataFrame([], LEAKS)
-    return reduce(DataFrame.unionByName, found)
+    items = saved(benchmark.select("item_id", "text").where("text is not null").distinct().withColumn(
+        "item", F.monotonically_increasing_id()), "items")
+    held = saved(items.mapInArrow(partial(_item_shingles, n=n), "item long, shingle long, count long"), "item_shingles")
+    known = saved(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("items")), "known_shingles")
+    profiles = saved(held.join(known, "shingle").groupBy("item").agg(
+        F.collect_list(F.struct("shingle", "count", "items")).alias("profile")).join(
+        items.select("item", "item_id"), "item"), "profiles")
+    rare = saved(profiles.select("item", "profile").mapInArrow(
+        partial(_rarest, threshold=threshold), "shingle long, item long"), "rare_shingles")
+
+    suspects = saved(documents.select("doc_id", "text").mapInArrow(
+        partial(_suspects, n=n, rare=_filter(rare), known=_filter(known)),
+        "doc_id long, text string, known array<long>").withColumn("doc", F.monotonically_increasing_id()), "suspects")
+    theirs = suspects.select("doc", F.explode("known").alias("shingle"))
+    pairs = saved(theirs.join(rare, "shingle").select("doc", "item").distinct(), "pairs")
+    weights = theirs.join(pairs, "doc", "left_semi").join(known, "shingle").groupBy("doc").agg(
+        F.collect_list(F.struct("shingle", "items")).alias("weights"))
+    texts = suspects.select("doc", "doc_id", "text").join(weights, "doc")
+    return (texts.unionByName(pairs.join(profiles, "item"), allowMissingColumns=True)
+            .repartition("doc").sortWithinPartitions("doc", F.col("item").asc_nulls_first())
+            .select("doc_id", "text", "weights", "item_id", "profile")
+            .mapInArrow(partial(_compare, n=n, threshold=threshold), LEAKS))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ import random
 import re
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -138,14 +137,6 @@ def test_equal_texts_have_equal_simhashes():
     assert (a == b).all() and not c.any()
 
 
-def test_block_index_finds_all_within_the_radius():
-    prints = np.random.default_rng(0).integers(0, 2**63, 300, dtype=np.uint64)
-    wanted = prints[:100] ^ np.uint64(0b1011 << 20)
-    query, item = decontamination.BlockIndex(prints, 11).search(wanted)
-    near = np.bitwise_count(wanted[:, None] ^ prints[None, :]) <= 11
-    assert set(zip(query.tolist(), item.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(near))))
-
-
 def test_leaks_of_whole_and_slightly_changed_items(spark):
     item, other = words_of(20, 60), words_of(21, 45)
     around = words_of(22, 300)
@@ -164,3 +155,19 @@ def test_leaks_of_whole_and_slightly_changed_items(spark):
     place = got[1, 1]
     assert docs[1][place.start_char:place.start_char + place.n_chars] == " ".join(item)
     assert {r.doc_id for r in decontamination.without_leaks(rows, items).collect()} == {3, 5, 6, 7}
+
+
+def test_leaks_of_items_with_other_last_words(spark):
+    """Every item of 38 to 59 words is found with as many last words replaced as 80% allows."""
+    items = {i: [f"{w}{i}x{k}" for k, w in enumerate(words_of(i, 38 + i % 22))] for i in range(110)}
+    docs, expected = [], {}
+    for i, item in items.items():
+        runs = len(item) - 4
+        replaced = runs // 9  # (runs - r) / (runs + r) >= 0.8
+        text = item[:-replaced] + [f"other{k}" for k in range(replaced)]
+        docs.append((i, " ".join(words_of(500 + i, 60) + text + words_of(700 + i, 60))))
+        expected[i, i] = (runs - replaced) / (runs + replaced)
+    got = decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in got} == pytest.approx(expected)
