@@ -171,3 +171,12 @@ def test_leaks_of_items_with_other_last_words(spark):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): r.similarity for r in got} == pytest.approx(expected)
+
+
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    item = words_of(30, 59)
+    docs = [(1, " ".join(item[:-2])), (2, " ".join(item[5:])), (3, " ".join(item[:30])), (4, " ".join(item[:3]))]
+    got = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.start_char, r.n_chars, r.similarity) for r in got} == {
+        1: (0, len(docs[0][1]), 53 / 55), 2: (0, len(docs[1][1]), 50 / 55)}
