@@ -180,3 +180,13 @@ def test_leaks_in_documents_shorter_than_the_item(spark):
         [(1, " ".join(item))], "item_id long, text string")).collect()
     assert {r.doc_id: (r.start_char, r.n_chars, r.similarity) for r in got} == {
         1: (0, len(docs[0][1]), 53 / 55), 2: (0, len(docs[1][1]), 50 / 55)}
+
+
+def test_weights_count_all_items(spark):
+    """A template that 20,001 items share makes no document similar to any of them."""
+    template = "concat_ws(' ', '" + " ".join(f"t{k}" for k in range(30)) + "', {})"
+    own = [f"concat('{x}', id)" for x in "abcdef"]
+    items = spark.range(20_001).selectExpr("id as item_id", template.format(", ".join(own)) + " as text")
+    docs = spark.range(20_001).selectExpr("id as doc_id", template.format(", ".join(own[:4] + ["'other', 'end'"])) + " as text")
+    assert decontamination.benchmark_leaks(docs, items).isEmpty()
+    assert decontamination.benchmark_leaks(items.selectExpr("item_id as doc_id", "text").limit(50), items).count() == 50
