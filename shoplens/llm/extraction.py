@@ -1,6 +1,6 @@
 """The main text of web pages, by agreement among the pages of a host.
 
-Every page names the container that holds most of its running text, as a path
+Every page names the smallest container that holds all its running text, as a path
 of tags and classes without numbers. The pages of a host vote, and each page is
 then cut again at the host's favourite path that it has.
 """
@@ -41,8 +41,11 @@ _TAG = re.compile(
     r"|</?[a-z][^<>]*>|<[!?][^>]*>", re.I | re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
-#: A container is entered if it holds this share of the running text around it.
-DESCEND_SHARE = 0.6
+#: Share of a page's running text that may stay outside the chosen container.
+NEGLIGIBLE = 0.03
+#: Containers that are parts of an article, and those that are either parts or a page's layout.
+PARTS = set("ul ol dl blockquote figure details".split())
+LAYOUT = set("section table tbody tr td th".split())
 
 
 @lru_cache(maxsize=50_000)
@@ -57,7 +60,7 @@ class Page:
     """A page's containers, and its text in order as (container, whether linked, text)."""
 
     def __init__(self, source: str):
-        self.parent, self.path, self.foreign = [-1], [""], [False]
+        self.parent, self.tag, self.path, self.foreign = [-1], [""], [""], [False]
         self.text: list[tuple[int, bool, str]] = []
         stack: list[tuple[str, int]] = [("", 0)]
         links, at = 0, 0
@@ -86,6 +89,7 @@ class Page:
                 above = stack[-1][1]
                 foreign = foreign or tag == "header" and "article" not in self.path[above] and "main" not in self.path[above]
                 self.parent.append(above)
+                self.tag.append(tag)
                 self.path.append(f"{self.path[above]}>{label}")
                 self.foreign.append(self.foreign[above] or foreign)
                 stack.append((tag, len(self.parent) - 1))
@@ -93,7 +97,7 @@ class Page:
             self.text.append((stack[-1][1], links > 0, source[at:]))
 
     def main_path(self) -> str:
-        """The path of the innermost container with most of the running text; empty without text."""
+        """The path of the innermost container with the whole article; empty without running text."""
         size = [0] * len(self.parent)
         for container, linked, text in self.text:
             if not linked and not self.foreign[container]:
@@ -103,9 +107,10 @@ class Page:
             size[self.parent[k]] += size[k]
             children.setdefault(self.parent[k], []).append(k)
         at = 0
-        while size[at] and (below := children.get(at)):
+        while size[at] and self.tag[at] != "article" and (below := children.get(at)):
             largest = max(below, key=lambda k: (size[k], -k))
-            if size[largest] < DESCEND_SHARE * size[at]:
+            tag, outside = self.tag[largest], size[0] - size[largest]
+            if tag in PARTS or outside > NEGLIGIBLE * size[0] or tag in LAYOUT and size[largest] < size[at]:
                 break
             at = largest
         return self.path[at] if size[at] else ""

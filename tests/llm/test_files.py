@@ -131,3 +131,19 @@ def test_main_texts(spark):
     assert {got[i].text for i in range(6)} == {TEXT}
     assert [got[i].text for i in (6, 7, 8, 10)] == ["", "", "no tags", "deep"]
     assert got[11].text == TEXT + " word" * 100_000
+
+
+def test_articles_of_several_containers(spark):
+    """A long list or table stays with its paragraphs, and so do sibling containers."""
+    said = "Some words come first. " * 8
+    inner = {
+        1: f"<div class=post><p>{said}</p><ul>{'<li>one of many points' * 60}</ul></div>",
+        2: f"<div class=post><p>{said}</p><table>{'<tr><td>cell<td>and value</tr>' * 60}</table></div>",
+        3: f"<div class=post><div class=lead>{said}</div><div class=rest>{'The rest is longer. ' * 40}</div></div>",
+    }
+    pages = [(i, None, x) for i, x in inner.items()] + [(10 + i, "http://a.example/x", inner[3]) for i in range(4)]
+    pages = [(i, url, f"<body><nav>Home</nav>{x}<footer>End</footer></body>") for i, url, x in pages]
+    got = {r.page_id: r.text for r in extraction.main_texts(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    rest = {1: "one of many points " * 60, 2: "cell and value " * 60, 3: "The rest is longer. " * 40}
+    assert got == {i: (said + rest[min(i, 3)]).strip() for i, _, _ in pages}
