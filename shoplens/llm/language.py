@@ -83,10 +83,13 @@ class LanguageModel:
         share, _ = climb(np.full((len(present), kinds), 1.0 / kinds), 8)
         rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1, kind="stable")
         chosen, value = np.zeros_like(share), np.full(len(present), -np.inf)
-        for size in range(1, min(kinds, 3) + 1):
+        for size in range(1, kinds + 1):
+            penalty = PENALTY * size * np.log(count[:, 0] + 1)
+            if (value >= -penalty).all():  # no fit is above 0, so further languages can't pay
+                break
             some = np.where(rank < size, share + 1e-6, 0.0)
             some, fit = climb(some / some.sum(1, keepdims=True), 2 if size > 1 else 0)
-            fit = fit - PENALTY * size * np.log(count[:, 0] + 1)
+            fit = fit - penalty
             better = fit > value
             chosen[better], value[better] = some[better], fit[better]
         out = np.zeros((rows, kinds))

@@ -67,6 +67,17 @@ def test_languages_on_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) + 3
 
 
+def test_texts_in_five_languages(spark, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "dd", "zu wix yo xaz")
+    monkeypatch.setitem(SYLLABLES, "ee", "gha bhu dhi pph")
+    rows = [(i, text_of(i, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 30)]
+    mixed = " ".join(text_of(k, lang, 100 + 50 * (lang == "aa")) for k, lang in enumerate(SYLLABLES))
+    got = {r.doc_id: r for r in language.document_languages(table(spark, [*rows, (9100, mixed, None)])).collect()}
+    assert sorted(got[9100].languages) == sorted(SYLLABLES)
+    assert got[9100].lang_pred == "aa" and got[9100].score == pytest.approx(150 / 550, abs=0.03)
+    assert all(got[i].languages == [lang] for i, _, lang in rows)
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     for operator, label in ((quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")):
