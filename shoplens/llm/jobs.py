@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import (decontamination, extraction, fingerprints, language, ngram_join, packing, quality,
-                          token_files, toxicity, warc)
+from shoplens.llm import (decontamination, extraction, fingerprints, language, ngram_join, packing, personal_data,
+                          quality, token_files, toxicity, vector_codes, warc)
 from shoplens.llm.storage import saved
 from shoplens.session import new_folder
 
@@ -74,3 +74,13 @@ def document_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     documents = _table(spark, path, "documents")
     prints = saved(fingerprints.edited_fingerprints(documents), "document_fingerprints")
     return prints.join(fingerprints.near_documents(documents, prints), "fingerprint").select(*prints.columns, "near_id")
+
+
+def compressed_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes."""
+    return vector_codes.vector_codes(_table(spark, path, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data(_table(spark, path, "documents"))
