@@ -124,10 +124,14 @@ def parse_int(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """A plain decimal number from text, else NULL; beyond BEYOND_ANY_ID it counts as that, with its sign."""
+    """A decimal number from text, with or without an exponent, else NULL.
+
+    Beyond BEYOND_ANY_ID it counts as that, with its sign.
+    """
     s = strip(c)
     beyond = F.when(s.startswith("-"), F.lit(-BEYOND_ANY_ID)).otherwise(F.lit(BEYOND_ANY_ID)).cast("decimal(38,10)")
-    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.coalesce(s.try_cast("decimal(38,10)"), beyond))
+    number = s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\z")
+    return F.when(number, F.coalesce(s.try_cast("decimal(38,10)"), beyond))
 
 
 def parse_date(c: Column | str) -> Column:

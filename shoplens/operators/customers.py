@@ -7,8 +7,10 @@ from decimal import ROUND_FLOOR, Decimal, InvalidOperation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import MONEY_SUM, matches, money_sum, or_zero
+from shoplens.functions.exprs import MONEY_SUM, matches, money_sum, or_zero, strip
+from shoplens.operators.change_rules import settle
 from shoplens.operators.sales import COMPLETED, line_totals, with_totals
+from shoplens.sources.io import replaced
 from shoplens.sources.tables import Tables
 
 DEFAULT_MIN_SPENT = 2000
@@ -108,4 +110,28 @@ def customer_recent_orders(t: Tables, n: int = 10) -> DataFrame:
         .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= int(n))
     )
-    return with_totals(ranked, t, selected=True).select("customer_id", "rank", "order_id", "order_date", "status", "total")
+    return with_totals(ranked, t).select("customer_id", "rank", "order_id", "order_date", "status", "total")
+
+
+def merge_customers(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Merge customers who registered more than once with the same email.
+
+    Emails are compared without regard to case and white space around them;
+    missing ones match nothing. The row with the smallest id stays, and takes
+    over all orders. Returns per customer the kept id and its number of orders
+    before merging, and the merged customers and orders.
+    """
+    email = F.lower(strip("email"))
+    named = t.customers.withColumn("address_key", F.when(email != "", email))
+    shared = named.filter("address_key is not null").groupBy("address_key").agg(
+        F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    merged = settle(named.join(shared, "address_key").filter("customer_id <> first_id").select(
+        "customer_id", F.col("first_id").alias("kept_id")))
+    counts = t.sales_orders.filter("customer_id is not null").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"))
+    outcomes = t.customers.select("customer_id").join(merged, "customer_id", "left").join(
+        counts, "customer_id", "left").select(
+        "customer_id", F.coalesce("kept_id", "customer_id").alias("kept_id"), or_zero("orders").alias("orders"))
+    moved = t.sales_orders.join(merged, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id")).select(*t.sales_orders.columns)
+    return outcomes, {"customers": replaced(t.customers, "customer_id", removed=merged), "sales_orders": moved}

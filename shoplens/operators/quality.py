@@ -9,12 +9,13 @@ upsert jobs, which apply them to submitted form values.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import (
-    is_blank, only_digits, only_letters_and_spaces, or_zero, parse_date, parse_int, strip,
+    BEYOND_ANY_ID, is_blank, only_digits, only_letters_and_spaces, or_zero, parse_date, parse_int, strip,
 )
 from shoplens.operators.requests import requests_of, string_list, text
 from shoplens.sources.tables import Tables
@@ -153,12 +154,16 @@ def purchase_pairs() -> Column:
     return pairs
 
 
-def purchase_form_checks(df: DataFrame, as_of: dt.date, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def purchase_form_checks(df: DataFrame, as_of: dt.date | Column, products: DataFrame | Callable[[DataFrame], DataFrame]
+                         ) -> tuple[DataFrame, DataFrame]:
     """Check parsed purchase forms against the restocking rules.
 
+    ``products`` is the catalogue, or a function that adds to each line whether
+    its product is ``known``, its ``owner`` (the supplier) and ``selling_price``.
+
     Returns ``(requests, lines)``: one row per request with ``supplier_id``,
     ``purchase_date``, ``n_pairs`` and ``reason`` (first failed rule), and the
-    kept lines ``(seq, pos, product_id, quantity)``. Lines are exploded once and
+    kept lines ``(seq, pos, product_id, quantity, selling_price)``. Lines are exploded once and
     checked with plain column expressions; a repeat is a line whose product
     occurs at an earlier position of the same request; the first failing line
     (by position) decides, through ``min_by`` per request.
@@ -176,19 +181,21 @@ def purchase_form_checks(df: DataFrame, as_of: dt.date, products: DataFrame) ->
     raw = exploded.select("seq", "supplier_id", "pos", p.alias("p"), q.alias("q")).filter(
         (F.col("p") != "") | (F.col("q") != ""))
     lines = raw.select("*", parse_int("p").alias("product_id"), parse_int("q").alias("quantity"))
-    first_pos = F.min("pos").over(Window.partitionBy("seq", "product_id"))
+    no_id = F.when(F.abs("product_id") >= BEYOND_ANY_ID, F.col("p"))  # such numbers are no ids and stay apart
+    first_pos = F.min("pos").over(Window.partitionBy("seq", "product_id", no_id))
     code = (F.when((F.col("p") == "") | (F.col("q") == ""), "line_incomplete")
             .when(F.col("product_id").isNull() | F.col("quantity").isNull(), "line_not_number")
             .when(F.col("pos") > first_pos, "line_repeated")
             .when(F.col("quantity") < 1, "quantity_below_one"))
-    catalogue = products.select("product_id", F.col("supplier_id").alias("owner"), F.lit(True).alias("known"))
+    if isinstance(products, DataFrame):
+        catalogue = products.select("product_id", F.col("supplier_id").alias("owner"), "selling_price",
+                                    F.lit(True).alias("known"))
+        matched = lines.withColumn("line_code", code).join(catalogue, "product_id", "left")
+    else:
+        matched = products(lines.withColumn("line_code", code))
     product_code = (F.when(F.col("known").isNull(), "product_unknown")
                     .when(~F.col("owner").eqNullSafe(F.col("supplier_id")), "product_other_supplier"))
-    coded = (
-        lines.withColumn("line_code", code)
-        .join(catalogue, "product_id", "left")
-        .withColumn("product_code", product_code)
-    )
+    coded = matched.withColumn("product_code", product_code)
     per_request = coded.groupBy("seq").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.min_by("line_code", F.when(F.col("line_code").isNotNull(), F.col("pos"))).alias("_line"),
@@ -197,7 +204,7 @@ def purchase_form_checks(df: DataFrame, as_of: dt.date, products: DataFrame) ->
     out = forms.drop("_pairs").join(per_request, "seq", "left").withColumn("n_pairs", or_zero("n_pairs", "int"))
     reason = F.coalesce("_header", "_line", F.when(F.col("n_pairs") == 0, F.lit("no_lines")), "_product")
     requests = out.withColumn("reason", reason).drop("_header", "_line", "_product")
-    return requests, coded.select("seq", "pos", "product_id", "quantity")
+    return requests, coded.select("seq", "pos", "product_id", "quantity", "selling_price")
 
 
 def validate_purchases(t: Tables, as_of: dt.date) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import parse_int
+from shoplens.functions.exprs import BEYOND_ANY_ID, parse_int
 
 BODY = "body"
 
@@ -62,6 +62,11 @@ def string_list(name: str) -> Column:
     return F.coalesce(F.from_json(F.col(BODY)[name], "array<string>"), F.array().cast("array<string>"))
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def target_id(form: Column | None = None) -> Column:
     """The integer id of a form's target row, NULL when absent or not an integer."""
     form = F.col("form") if form is None else form
@@ -74,7 +79,7 @@ def target_id(form: Column | None = None) -> Column:
 
 def ingest_form_submissions(form_submissions: DataFrame) -> DataFrame:
     """One row per distinct seq: who sent which form, whether its body parsed,
-    the id it targets and how many lines it carries."""
+    the id it targets (NULL for numbers that no id can be) and how many lines it carries."""
     body = F.col(BODY)
     items = F.from_json(body["items"], "array<string>")
     n_list = F.greatest(F.size(string_list("product_ids")), F.size(string_list("quantities")))
@@ -83,6 +88,6 @@ def ingest_form_submissions(form_submissions: DataFrame) -> DataFrame:
                .when(F.col("form").isin(*LIST_FORMS), n_list))
     return with_body(distinct_submissions(form_submissions)).select(
         "seq", "ts", "actor_id", "actor_role", "form", body.isNotNull().alias("parsed"),
-        F.when(body.isNotNull(), target_id()).cast("bigint").alias("target_id"),
+        F.when(body.isNotNull() & (F.abs(target_id()) < BEYOND_ANY_ID), target_id()).cast("bigint").alias("target_id"),
         n_lines.cast("int").alias("n_lines"),
     )

@@ -19,21 +19,20 @@ from shoplens.sources.io import appended, replaced
 from shoplens.sources.tables import Tables
 
 
-def _priced_lines(lines: DataFrame, t: Tables) -> DataFrame:
-    """Kept purchase lines at the product's current selling price."""
-    return lines.join(t.products.select("product_id", F.col("selling_price").alias("cost_per_unit")),
-                      "product_id", "inner").withColumn(
-        "amount", F.col("quantity") * F.col("cost_per_unit"))
+def priced_lines(lines: DataFrame) -> DataFrame:
+    """Checked purchase lines at their product's selling price; lines of unknown products drop out."""
+    return lines.withColumnRenamed("selling_price", "cost_per_unit").filter(
+        F.col("cost_per_unit").isNotNull()).withColumn("amount", F.col("quantity") * F.col("cost_per_unit"))
 
 
-def _line_totals(priced: DataFrame) -> DataFrame:
+def line_totals(priced: DataFrame) -> DataFrame:
     return priced.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("line_count"),
                                      F.max("quantity").alias("most"),
                                      F.sum("amount").alias("sum"), F.sum("amount").try_cast(MONEY_SUM)
                                      .alias("total_cost"))
 
 
-def _too_large() -> Column:
+def too_large() -> Column:
     """The reason of a purchase whose quantities or total its tables cannot hold."""
     return F.when((F.col("most") > 2**31 - 1) | (F.col("sum") >= 10**8), F.lit("too_large"))
 
@@ -42,12 +41,12 @@ def create_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     """New pending purchases from valid restock forms, priced at today's selling price."""
     forms = requests_of(t.form_submissions, "add_purchase")
     checked, lines = purchase_form_checks(forms, as_of, t.products)
-    totals = _line_totals(_priced_lines(lines, t))
-    reason = F.coalesce(F.when(~role_in("manager"), F.lit("role")), F.col("reason"), _too_large())
+    totals = line_totals(priced_lines(lines))
+    reason = F.coalesce(F.when(~role_in("manager"), F.lit("role")), F.col("reason"), too_large())
     decided = checked.join(totals, "seq", "left").select("seq", "supplier_id", "purchase_date", *decide(reason))
     decided = settle(decided)
     accepted = decided.filter("accepted")
-    priced = _priced_lines(lines.join(accepted.select("seq"), "seq", "left_semi"), t)
+    priced = priced_lines(lines.join(accepted.select("seq"), "seq", "left_semi"))
     base, line_base = max_key(t.purchases, "purchase_id"), max_key(t.purchase_lines, "purchase_line_id")
     stride = stride_for(lines)
     new_purchases = accepted.join(totals, "seq", "left").select(
@@ -77,11 +76,12 @@ def update_purchases(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, Da
     reason = F.coalesce(
         first_failure((~role_in("manager"), "role"), (~found(), "not_found"),
                       (F.col("received").isNotNull(), "received")),
-        F.col("reason"), _too_large())
-    totals = _line_totals(_priced_lines(lines, t))
-    decided = checked.join(totals, "seq", "left").select("seq", "purchase_id", "supplier_id", "purchase_date", *decide(reason))
+        F.col("reason"), too_large())
+    totals = line_totals(priced_lines(lines))
+    decided = checked.join(totals, "seq", "left").select("seq", "purchase_id", "supplier_id", "purchase_date",
+                                                         *decide(reason))
     decided = settle(decided)
-    priced = _priced_lines(lines.join(decided.filter("accepted").select("seq"), "seq", "left_semi"), t)
+    priced = priced_lines(lines.join(decided.filter("accepted").select("seq"), "seq", "left_semi"))
     decided = decided.join(totals, "seq", "left").withColumn(
         "total_cost", F.when(F.col("accepted"), F.coalesce("total_cost", F.lit(0)).cast(MONEY_SUM)))
     winners = last_accepted(decided, "purchase_id", "seq", "supplier_id", "purchase_date", "total_cost")

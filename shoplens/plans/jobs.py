@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import catalog as catalog_ops
 from shoplens.operators import (
-    carts, customers, delivery, fulfilment, orders, purchasing, quality, records, restocking, sales, staff, stock,
+    back_office, baskets, carts, customers, delivery, fulfilment, order_desk, orders, purchasing, quality, records,
+    restocking, sales, staff, stock,
 )
 from shoplens.plans.changes import run_change
 from shoplens.session import new_folder, work_dir
@@ -319,6 +320,14 @@ def price_carts(spark: SparkSession, path: str) -> DataFrame:
     return carts.price_carts(carts.build_carts(t.cart_events), t)
 
 
+def cart_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_outcomes(_t(spark, path))
+
+
+def bought_together(spark: SparkSession, path: str) -> DataFrame:
+    return baskets.bought_together(_t(spark, path))
+
+
 def apply_stock_movements(spark: SparkSession, path: str) -> DataFrame:
     """Replay movements since STOCK_SINCE; writes the updated products table."""
     t = _t(spark, path)
@@ -365,6 +374,21 @@ def void_orders_by_payment(spark: SparkSession, path: str) -> DataFrame:
     return _change(spark, path, "void-orders", fulfilment.void_orders_by_payment)
 
 
+def merge_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Merge customers with the same email; writes the merged customers and orders."""
+    return _change(spark, path, "merge-customers", customers.merge_customers)
+
+
+def run_order_desk(spark: SparkSession, path: str) -> DataFrame:
+    """Apply all forms about existing orders as one history; writes the five tables they change."""
+    return _change(spark, path, "order-desk", order_desk.run_order_desk)
+
+
+def run_back_office(spark: SparkSession, path: str) -> DataFrame:
+    """Apply all supplier, product and restocking forms as one history; writes the four tables they change."""
+    return _change(spark, path, "back-office", back_office.run_back_office)
+
+
 def create_staff_orders(spark: SparkSession, path: str) -> DataFrame:
     return _change(spark, path, "staff-orders", fulfilment.create_staff_orders, FORMS_AS_OF)
 

@@ -86,7 +86,7 @@ def write_table_set(frames: dict[str, DataFrame], folder: str, partition_by: dic
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         writer.parquet(f"{folder}/{name}")
-        written = spark.read.parquet(f"{folder}/{name}")
+        written = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         parts = written.select(F.countDistinct(partition_by[name])).first()[0] if name in partition_by else 1
         entries.append((name, written.count(), int(parts)))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)

@@ -136,3 +136,47 @@ def test_pictures_by_name_then_category_then_default(spark):
     got = assets.match_product_assets(products, listing, names, categories, "none.png")
     assert {r.product_id: (r.image_file, r.matched_by) for r in got.collect()} == {
         1: ("DESK.JPG", "name"), 2: ("office.png", "category"), 3: ("none.png", "default"), 4: ("none.png", "default")}
+
+
+def test_amounts_are_rounded_before_they_are_held_against_the_largest(shop):
+    row = shop.payments.join(shop.sales_orders.filter("customer_id is not null"), "order_id").first()
+    edit = {"payment_id": str(row.payment_id), "method": "Card", "payment_date": ""}
+    t = with_forms(shop, *((row.customer_id, "customer", "update_payment", {**edit, "amount": a})
+                           for a in ("99999999.995", "99999999.994", "1e2")))
+    assert results(fulfilment.update_payments(t, AS_OF)) == {1: (False, "amount"), 2: (True, None), 3: (True, None)}
+    product = {"product_name": "Chair", "stock_quantity": "1"}
+    t = with_forms(shop, *((1, "manager", "product_upsert", {**product, "selling_price": p})
+                           for p in ("99999999.995", "99999999.994")))
+    assert results(records.upsert_products(t, AS_OF)) == {1: (False, "price"), 2: (True, None)}
+    person = {"first_name": "Ann", "last_name": "Lee", "position": "Manager", "hire_date": "2020-01-01",
+              "phone_number": "0591234567", "email": ""}
+    t = with_forms(shop, *((1, "manager", "employee_upsert", {**person, "salary": s})
+                           for s in ("99999999.995", "99999999.994")))
+    assert results(records.upsert_employees(t, AS_OF)) == {1: (False, "salary_invalid"), 2: (True, None)}
+
+
+def test_numbers_beyond_any_id_are_not_one_product(shop):
+    form = {**purchase(shop, "1"), "product_ids": ["1" * 20, "2" * 20], "quantities": ["1", "1"]}
+    t = with_forms(shop, (1, "manager", "add_purchase", form))
+    assert [r.reason for r in quality.validate_purchases(t, AS_OF).collect()] == ["product_unknown"]
+
+
+def test_an_order_total_too_large_for_a_payment_stops_no_other_checkout(shop):
+    p = product_of(shop)
+    dear = shop.products.withColumn("selling_price", F.when(F.col("product_id") == p.product_id, 60000000)
+                                    .otherwise(F.col("selling_price")).cast("decimal(10,2)"))
+    forms = [(1, "customer", "checkout", {"items": [{"product_id": str(p.product_id), "quantity": q}], **paid})
+             for q, paid in (("2", {"payment_method": "Cash"}), ("1", {"payment_method": "Cash"}),
+                             ("2", {"payment_method": "Card"}))]
+    assert results(fulfilment.checkout_orders(with_forms(shop.replace(products=dear), *forms), AS_OF)) == {
+        1: (False, "too_large"), 2: (True, None), 3: (False, "payment")}
+
+
+def test_unknown_stock_stays_unknown_when_lines_return(shop):
+    order = shop.order_lines.filter("product_id is not null").first()
+    orders = shop.sales_orders.withColumns({"customer_id": F.lit(5).cast("bigint"), "status": F.lit("Pending")})
+    products = shop.products.withColumn("stock_quantity", F.lit(None).cast("int"))
+    t = with_forms(shop.replace(sales_orders=orders, products=products),
+                   (5, "customer", "cancel_order", {"order_id": str(order.order_id)}))
+    outcomes, tables = fulfilment.cancel_orders(t)
+    assert outcomes.first().accepted and tables["products"].filter("stock_quantity is not null").isEmpty()

@@ -131,3 +131,27 @@ def test_parsed_forms_hold_no_card_data(spark, tmp_path):
     for table in ("parsed", "requests/checkout"):
         stored = str(spark.read.parquet(str(tmp_path / "forms" / table)).collect())
         assert "Card" in stored and "4000123412341234" not in stored and "987" not in stored
+
+
+def test_shop_without_orders_is_written(spark, sf0001):
+    t = Tables.at(spark, sf0001)
+    tables = {n: t[n].filter("false") if n == "sales_orders" else t[n] for n in SHOP_TABLES}
+    manifest = {r.table_name: r.row_count for r in write_shop_tables(tables, new_folder(spark, "test-none")).collect()}
+    assert manifest["sales_orders"] == 0 and len(manifest) == len(SHOP_TABLES)
+
+
+def test_form_requests_keep_no_card_numbers(spark, sf0001):
+    """The numbers here are made up."""
+    schema = Tables.at(spark, sf0001).form_submissions.schema
+    body = '{"items": [], "payment_method": "Card", "card_number": "4929 1234 5678 9012", "card_cvv": "123"'
+    rows = [(1, None, 1, "customer", "checkout", body), (2, None, 1, "customer", "cancel_order", "{")]
+    folder = new_folder(spark, "test-cut-off")
+    got = write_form_requests(spark.createDataFrame(rows, schema), folder)  # no form parses
+    assert {r.seq: (r.parsed, r.target_id) for r in got.collect()} == {1: (False, None), 2: (False, None)}
+    folder = new_folder(spark, "test-cards")
+    rows += [(3, None, 1, "customer", "checkout", body + "}"),
+             (4, None, 1, "customer", "cancel_order", '{"order_id": "' + "9" * 25 + '"}')]
+    got = write_form_requests(spark.createDataFrame(rows, schema), folder)
+    assert {r.seq: (r.parsed, r.target_id) for r in got.collect()}[4] == (True, None)
+    for name in ("parsed", "quarantine", "requests/checkout"):
+        assert "9012" not in str(spark.read.parquet(f"{folder}/{name}").collect())
