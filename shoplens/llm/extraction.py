@@ -41,6 +41,10 @@ _TAG = re.compile(
     r"|</?[a-z][^<>]*>|<[!?][^>]*>", re.I | re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
+#: Class names of whole articles. Other names on such a container are mostly its topics, and
+#: nothing in it is left outside.
+ARTICLE_NAMES = set("article post story hentry blog-post single-post".split())
+
 #: Share of a page's running text that may stay outside the chosen container.
 NEGLIGIBLE = 0.03
 #: Containers that are parts of an article, and those that are either parts or a page's layout.
@@ -52,8 +56,18 @@ LAYOUT = set("section table tbody tr td th".split())
 def _kind(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label in paths, and whether it is foreign to an article."""
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
+    words = names.lower().split()
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).lower().split()))])
-    return label, tag in FOREIGN or tag not in ("html", "body", "main", "article") and bool(FOREIGN_NAME.search(names))
+    if ARTICLE_NAMES.isdisjoint(words):
+        foreign = bool(FOREIGN_NAME.search(names))
+    else:
+        foreign = any(map(FOREIGN_NAME.fullmatch, words))
+    return label, tag in FOREIGN or tag not in ("html", "body", "main", "article") and foreign
+
+
+def _whole_article(path: str) -> bool:
+    """Whether the last element of a path is an article by its tag or class."""
+    return not ARTICLE_NAMES.isdisjoint(path.rpartition(">")[2].split("."))
 
 
 class Page:
@@ -102,15 +116,17 @@ class Page:
         for container, linked, text in self.text:
             if not linked and not self.foreign[container]:
                 size[container] += len(text) - text.count(" ")
+        own = list(size)
         children: dict[int, list[int]] = {}
         for k in range(len(size) - 1, 0, -1):
             size[self.parent[k]] += size[k]
             children.setdefault(self.parent[k], []).append(k)
         at = 0
-        while size[at] and self.tag[at] != "article" and (below := children.get(at)):
+        while size[at] and not _whole_article(self.path[at]) and (below := children.get(at)):
             largest = max(below, key=lambda k: (size[k], -k))
             tag, outside = self.tag[largest], size[0] - size[largest]
-            if tag in PARTS or outside > NEGLIGIBLE * size[0] or tag in LAYOUT and size[largest] < size[at]:
+            beside = own[at] if self.tag[at] not in ("", "html", "body") else 0  # text between the containers
+            if beside or tag in PARTS or outside > NEGLIGIBLE * size[0] or tag in LAYOUT and size[largest] < size[at]:
                 break
             at = largest
         return self.path[at] if size[at] else ""

@@ -9,69 +9,125 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids are kept at most; beyond that, those seen longest ago go first.
-KEPT_WORDS = 700_000
+#: Words whose ids are kept at most, and their longest length; those seen longest ago go first.
+KEPT_WORDS, KEPT_LENGTH = 600_000, 60
 
 #: White space in a row, or at the end, where byte-level tokenizers join characters.
 _JOINED = re.compile(r"\s\s|\s\Z")
 _WORD = re.compile(r" ?\S+|\s")
 #: Separators that str.split() cuts at, but the tokenizers don't, and the mark set between words.
 _CONTROL = re.compile("[\x01\x1c-\x1f]")
+#: Words of Latin letters, whose form inside the model is looked up, and signs that often end a word.
+_LAST_LETTER, _SIGNS = "ɏ", ".,;:!?"
+_LATIN = re.compile(f"( ?[A-Za-zÀ-ÖØ-öø-{_LAST_LETTER}]+)([{_SIGNS}]*)")
 
 
 class Encoder:
-    """Encodes with one file of the tokenizers library, special tokens' strings being ordinary text."""
+    """Encodes with one file of the tokenizers library, without adding special tokens."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.I)
         self.drops_space = not len(self._ids(" \n"))
         self.mark = " \x01 " if self.drops_space else "\n"
         (self.mark_id,) = self._ids(self.mark)
-        self.recent: dict[str, bytes] = {}
+        self.letters = self._letter_forms()
+        self.recent: dict[str, bytes] = {self.mark: self._ids(self.mark).tobytes()}
         self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, "<u4")
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the model is given for a text, after normalising and cutting it."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _letter_forms(self) -> dict[int, str]:
+        """How each Latin letter, and a space before a word, looks in a model's piece; none if
+        letters aren't kept together and apart from signs."""
+        forms = {}
+        for letter in filter(str.isalpha, map(chr, range(ord(_LAST_LETTER) + 1))):
+            if len(pieces := self._pieces(letter)) == 1:
+                forms[ord(letter)] = pieces[0]
+        a, space = forms.get(ord("a"), ""), "" if self.drops_space else " "
+        (spaced, *others) = self._pieces(f"{space}aa")
+        apart = all(self._pieces(f"aa{sign}")[:1] == [a + a] for sign in _SIGNS)
+        if not a or others or not spaced.endswith(a + a) or not apart:
+            return {}
+        return {**forms, ord(" "): spaced[:-len(a + a)]}
+
     def _words(self, text: str) -> list[str] | None:
         """The text's words in order; None if it must be encoded whole."""
+        if self.added.search(text):
+            return None
         if self.drops_space:
             return None if _CONTROL.search(text) else text.split()
         return None if _JOINED.search(text) else _WORD.findall(text)
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode words together, a mark between each two, and cut their ids at the marks."""
-        if len(self.recent) + len(new) > KEPT_WORDS // 2:
-            self.recent, self.older = {}, self.recent
-        ids = self._ids(self.mark.join(new))
-        at = np.flatnonzero(ids == self.mark_id).tolist()
-        data = ids.tobytes()
-        self.recent.update(zip(new, [data[4 * a:4 * b] for a, b in zip([0, *(x + 1 for x in at)], [*at, len(ids)])]))
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a word of Latin letters and closing signs, straight from the model."""
+        found = _LATIN.fullmatch(word) if self.letters else None
+        if not found:
+            return None
+        stem, signs = found.groups()
+        ids = self.recent.get(stem) if signs else None
+        if ids is None:
+            ids = array("I", [token.id for token in self.model.tokenize(stem.translate(self.letters))]).tobytes()
+        if not signs:
+            return ids
+        if signs not in self.recent:
+            self.recent[signs] = self._ids(signs).tobytes()
+        return ids + self.recent[signs]
+
+    def _learn(self, new: set[str]) -> None:
+        """Keep the ids of new words. Unusual ones are encoded together, a mark between each two,
+        and cut at the marks."""
+        recent, older, rest = self.recent, self.older, []
+        for word in new:
+            ids = older.get(word) or self._word(word)
+            if ids is None:
+                rest.append(word)
+            else:
+                recent[word] = ids
+        if rest:
+            ids = self._ids(self.mark.join(rest))
+            at = np.flatnonzero(ids == self.mark_id).tolist()
+            data = ids.tobytes()
+            recent.update(zip(rest, [data[4 * a:4 * b] for a, b in zip([0, *(x + 1 for x in at)], [*at, len(ids)])]))
+
+    def _encode(self, text: str) -> bytes:
+        words = self._words(text)
+        if words is None:
+            return self._ids(text).tobytes()
+        ids = list(map(self.recent.get, words))
+        if None in ids:
+            new = set(words).difference(self.recent)
+            self._learn(new)
+            ids = list(map(self.recent.get, words))
+            for word in new:
+                if len(word) > KEPT_LENGTH:
+                    del self.recent[word]
+        return b"".join(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [self._words(text) for text in texts]
-        needed = set().union(*(own for own in words if own))
-        missing = needed - self.recent.keys()
-        known = {w: self.older[w] for w in missing & self.older.keys()}
-        new = [w for w in missing if w not in known and w != self.mark]
-        if new:
-            self._learn(new)
-        self.recent.update(known)
-        self.recent[self.mark] = np.array([self.mark_id], "<u4").tobytes()
-        # a swap while learning can have moved words of this very batch to the older ones
-        self.recent.update({w: self.older[w] for w in needed - self.recent.keys()})
-        ids = self.recent
-        return [self._ids(text).tobytes() if own is None else b"".join([ids[w] for w in own])
-                for text, own in zip(texts, words)]
+        out = []
+        for text in texts:
+            if len(self.recent) > KEPT_WORDS // 2:
+                self.recent, self.older = {self.mark: self.recent[self.mark]}, self.recent
+            out.append(self._encode(text))
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -27,7 +27,6 @@ def path_of(name):
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(path_of(name))
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
 
 
@@ -147,3 +146,16 @@ def test_articles_of_several_containers(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     rest = {1: "one of many points " * 60, 2: "cell and value " * 60, 3: "The rest is longer. " * 40}
     assert got == {i: (said + rest[min(i, 3)]).strip() for i, _, _ in pages}
+
+
+def test_articles_keep_their_headline_and_topics(spark):
+    """A headline beside the text stays, and topics among the class names remove nothing."""
+    text = "Long text follows here. " * 40
+    pages = [
+        (1, f'<div class="post"><h1>Head</h1><p>First.</p><div class="entry"><p>{text}</p></div></div>'),
+        (2, f'<div class="text"><h1>Head</h1><p>First.</p><div class="entry"><p>{text}</p></div></div>'),
+        (3, f'<div class="post category-social tag-menu"><h1>Head</h1><p>First. {text}</p></div>'),
+    ]
+    rows = [(i, None, f"<body><nav>Home</nav>{x}<div class=comments><p>Nice</div></body>") for i, x in pages]
+    got = extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys((1, 2, 3), f"Head First. {text}".strip())
