@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.ngram_join import Forest, ngram_groups
+from shoplens.llm.ngram_join import Forest
 from shoplens.llm.ordering import in_id_order
 from shoplens.llm.storage import groups, saved
 from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
@@ -27,13 +27,14 @@ from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
 BITS, BLOCKS = 128, 8
 #: Fingerprints compared with each other in one task.
 TILE_ROWS = 2048
-TERM_WORDS = 2
+#: One changed word then changes one term.
+TERM_WORDS = 1
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
 def simhash(column: pa.Array) -> np.ndarray:
-    """One row of BITS / 8 bytes per text; terms are pairs of words, weighted by the
+    """One row of BITS / 8 bytes per text; terms are single words, weighted by the
     logarithm of their count. Texts without words get zeros."""
     out = np.zeros((len(column), BITS // 8), np.uint8)
     place = np.arange(BITS // 8) * 256
@@ -131,9 +132,9 @@ def _near(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 6, alike: DataFrame | None = None) -> DataFrame:
+def near_fingerprints(prints: DataFrame, radius: int = 6) -> DataFrame:
     """Group documents (doc_id, fingerprint) whose fingerprints are linked by steps of at
-    most ``radius`` bits, fewer than BLOCKS, or by ``alike``, pairs of doc_ids.
+    most ``radius`` bits, fewer than BLOCKS.
 
     Returns fingerprint and near_id, the smallest doc_id of its group. Equal
     fingerprints are searched once. Keys shared by more than TILE_ROWS
@@ -149,15 +150,6 @@ def near_fingerprints(prints: DataFrame, radius: int = 6, alike: DataFrame | Non
     links = (dealt.select(F.explode(tiles).alias("tile"), "first_id", "fingerprint")
              .repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(partial(_near, radius=radius), "a long, b long"))
-    if alike is not None:
-        links = links.union(alike).union(prints.join(first, "fingerprint").select("doc_id", "first_id"))
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     return first.join(linked, "first_id", "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("near_id"))
-
-
-def near_documents(documents: DataFrame, prints: DataFrame) -> DataFrame:
-    """``near_fingerprints`` of all ``documents``, with texts linked too that share 80% of their
-    five-word runs. Most such pairs differ in more bits than block tables can bridge, so
-    their texts are compared."""
-    return near_fingerprints(prints, alike=ngram_groups(documents, 5, 80).select("doc_id", "component_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.filters import id_bitmap, in_bitmap, only_ids
 from shoplens.llm.storage import groups, saved
 from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
 
@@ -102,9 +103,11 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
                                          ["doc_id", "set_a", "set_b", "n_shingles"])
 
 
-def _segments(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Every text's segment keys, some thousand texts at a time."""
+def _segments(batches: Iterator[pa.RecordBatch], n: int, percent: int, bitmap: np.ndarray | None = None
+              ) -> Iterator[pa.RecordBatch]:
+    """The segment keys of the texts (in ``bitmap``), some thousand texts at a time."""
     for batch in batches:
+        batch = batch if bitmap is None else in_bitmap(batch, bitmap)
         for first in range(0, batch.num_rows, 1000):
             rows = batch.slice(first, 1000)
             keys = [segment_keys(values, percent) for values in shingle_sets(rows.column(1), n)]
@@ -201,7 +204,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 def _links(texts: DataFrame, places: DataFrame, n: int, percent: int, exact: bool) -> DataFrame:
     """Compare the documents that meet in each place, by their sets (``exact``) or bitmaps alone."""
-    described = texts.join(_tiles(places), "doc_id").mapInArrow(
+    described = only_ids(texts, places).join(_tiles(places), "doc_id").mapInArrow(
         partial(_signatures, n=n), "doc_id long, tiles array<long>, shingles binary, bitmap binary")
     size = (F.octet_length("shingles") / 8).cast("long").alias("size")
     return (described.select("doc_id", "tiles", size, "bitmap", *["shingles"] * exact)
@@ -229,7 +232,7 @@ def _places(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     if large.isEmpty():
         return whole
 
-    their_texts = texts.join(large, "doc_id", "left_semi")
+    their_texts = only_ids(texts, large).join(large, "doc_id", "left_semi")
     keys = saved(their_texts.mapInArrow(partial(_segments, n=n, percent=percent), "segment long, doc_id long"),
                  "segments")
     who = F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who")
@@ -284,7 +287,9 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     same = ["set_a", "set_b", "n_shingles"]
     first = saved(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "distinct_sets")
 
-    keys = texts.mapInArrow(partial(_segments, n=n, percent=percent), "segment long, doc_id long")
+    # one text of each distinct set is enough
+    one_each = partial(_segments, n=n, percent=percent, bitmap=id_bitmap(first.select("doc_id")))
+    keys = texts.select("doc_id", "text").mapInArrow(one_each, "segment long, doc_id long")
     least = F.min("doc_id").over(Window.partitionBy("segment"))
     near = keys.withColumn("least", least).where("doc_id > least").select("doc_id", "least")
     candidates = connected_components(near).withColumnRenamed("node", "doc_id")

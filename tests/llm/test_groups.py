@@ -6,14 +6,16 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplens.llm import components, decontamination, fingerprints, ngram_join
+from shoplens.llm import components, decontamination, filters, fingerprints, ngram_join
 
 SCHEMA = "doc_id long, text string, lang string, tile string, segments int"
 
@@ -85,7 +87,7 @@ def test_components_of_paths_stars_and_rings(spark):
 
 
 def test_edited_texts_and_their_fingerprints(spark):
-    texts = {2: " ".join(words_of(1, 80)), 5: " ".join(words_of(2, 90)), 6: None, 7: "é€😀x", 11: " ".join(words_of(1, 80))}
+    texts = {2: " ".join(words_of(1, 80)), 5: " ".join(w + "x" for w in words_of(2, 90)), 6: None, 7: "é€😀x", 11: " ".join(words_of(1, 80))}
     docs = spark.createDataFrame([(i, t, None, "x", 1) for i, t in texts.items()], SCHEMA)
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
     ids = sorted(texts)
@@ -120,16 +122,46 @@ def test_near_fingerprints_equal_brute_force(spark, monkeypatch):
     assert got == {f"{v:032x}": group[i] for i, v in reversed(list(enumerate(values)))}
 
 
-def test_near_documents_with_scattered_edits(spark):
-    texts = []
-    for family in range(20):
-        base = [f"{w}{k}" for k, w in enumerate(words_of(family, 200))]
-        changed = [f"new{k}" if k % 50 == 25 else w for k, w in enumerate(base)]  # 176 of 216 five-word runs shared
-        texts += [" ".join(base), " ".join(changed)]
-    docs = spark.createDataFrame([(i, t, None, "x", 1) for i, t in enumerate(texts)], SCHEMA)
-    prints = fingerprints.edited_fingerprints(docs)
-    near = {r.fingerprint: r.near_id for r in fingerprints.near_documents(docs, prints).collect()}
-    assert [near[r.fingerprint] for r in prints.orderBy("doc_id").collect()] == [i - i % 2 for i in range(40)]
+def test_near_copies_get_near_fingerprints(spark):
+    """Five in six texts that keep 95% of their five-word runs are linked, others never are."""
+    docs = []
+    for family in range(60):
+        base = [f"{w}{k}" for k, w in enumerate(words_of(family, 400))]
+        changed = [f"new{k}" if k in (99, 299) else w for k, w in enumerate(base)]
+        docs += [(2 * family, " ".join(base)), (2 * family + 1, " ".join(changed))]
+    prints = fingerprints.edited_fingerprints(spark.createDataFrame(docs, "doc_id long, text string"))
+    near = {r.fingerprint: r.near_id for r in fingerprints.near_fingerprints(prints).collect()}
+    found = [(r.doc_id, near[r.fingerprint]) for r in prints.collect()]
+    assert all(n in (i, i - i % 2) for i, n in found)
+    assert sum(n == i - 1 for i, n in found) >= 50
+
+
+def test_votes_on_every_bit():
+    """A bit is set if the terms whose hash has it outweigh the others."""
+    text = "b a b c a b d"
+    column = pa.array([text])
+    (piece,) = fingerprints.pieces(column)
+    found = fingerprints.words(piece)
+    terms = fingerprints.shingles(found, 1)[1]
+    weight = {h: 1 + math.log(terms.tolist().count(h)) for h in terms.tolist()}
+    want = []
+    for half in range(2):
+        for byte in range(8):
+            for bit in range(7, -1, -1):
+                votes = 0.0
+                for h, w in weight.items():
+                    value = h if half == 0 else int(fingerprints.mix(np.array([h], np.uint64) + np.uint64(1))[0])
+                    votes += w if value >> (8 * byte + bit) & 1 else -w
+                want.append(votes > 1e-9)
+    assert np.unpackbits(fingerprints.simhash(column)[0]).tolist() == want
+
+
+def test_bitmap_holds_all_its_ids(spark):
+    ids = spark.range(0, 3000, 3).selectExpr("id - 1500 as doc_id")
+    docs = spark.range(-1500, 1500).selectExpr("id as doc_id", "'x' as text")
+    kept = {r.doc_id for r in filters.only_ids(docs, ids).collect()}
+    assert kept >= set(range(-1500, 1500, 3)) and len(kept) < 1010
+    assert filters.only_ids(docs, ids.where("false")).isEmpty()
 
 
 def test_equal_texts_have_equal_simhashes():
