@@ -1,7 +1,7 @@
-"""Bitmaps of fixed size that tell which documents may belong to a chosen set.
+"""Bitmaps of fixed size that tell which ids or keys may belong to a chosen set.
 
-They let a task pass over other documents before anything is shuffled. A
-bitmap can name a few documents too many, never too few, so an exact join follows.
+They let a task pass over other rows before anything is shuffled. A bitmap can
+name a few rows too many, never too few, so an exact step follows.
 """
 
 from __future__ import annotations
@@ -35,16 +35,16 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def id_bitmap(ids: DataFrame) -> np.ndarray:
-    """The bitmap of a table with the one column doc_id."""
+    """The bitmap of a table with one column of 64-bit integers."""
     found = ids.mapInArrow(_marks, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
-def in_bitmap(batch: pa.RecordBatch, bitmap: np.ndarray) -> pa.RecordBatch:
-    """The rows of a batch whose doc_id may be in the bitmap."""
-    place = _places(batch.column("doc_id"))
+def in_bitmap(batch: pa.RecordBatch, bitmap: np.ndarray, column: str = "doc_id") -> pa.RecordBatch:
+    """The rows of a batch whose ``column`` may be in the bitmap."""
+    place = _places(batch.column(column))
     return batch.filter(pa.array((bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)))
 
 

@@ -15,10 +15,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.filters import id_bitmap, in_bitmap
 from shoplens.llm.ngram_join import Forest
 from shoplens.llm.ordering import in_id_order
 from shoplens.llm.storage import groups, saved
@@ -57,13 +59,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(np.cos(np.pi * differ / BITS), 0.0, 1.0)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, which are moved between tasks at less than half the size."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = [compressor.compress((t or "").encode()) for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+
 def _with_edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text with its last quarter replaced by the beginning of the next one."""
     held: tuple | None = None
+    reader = zstandard.ZstdDecompressor()
     for batch in batches:
         ids, originals, edited, following = [], [], [], []
         for doc_id, text, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "guest"))):
-            text = text or ""
+            text = reader.decompress(text).decode()
             if held is not None:
                 quarter = len(held[1]) // 4
                 ids.append(held[0])
@@ -94,24 +105,28 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     the start of the next document in doc_id order (after the last: the first).
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next (likeness to the edited text and to the next
-    document). Null texts count as empty; repeated ids follow each other in the
-    order of their texts.
+    document). Null texts count as empty; repeated ids follow each other in a
+    fixed order of their texts.
     """
-    return in_id_order(documents, ["doc_id", "text"], with_next=True).mapInArrow(
+    small = documents.select("doc_id", "text").mapInArrow(_small, "doc_id long, text binary")
+    return in_id_order(small, ["doc_id", "text"], with_next=True, ids_from=documents).mapInArrow(
         _with_edited, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                       "edited_fingerprint string, near_edited double, near_next double")
 
 
-def _block_keys(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """A key per table: every choice of ``BLOCKS - radius`` blocks, of which one is clean in a near pair."""
+def _block_keys(batches: Iterator[pa.RecordBatch], radius: int, shared: np.ndarray | None = None
+                ) -> Iterator[pa.RecordBatch]:
+    """A key per table: every choice of ``BLOCKS - radius`` blocks, of which one is clean in a near pair.
+    With ``shared``, only keys in that bitmap."""
     for batch in batches:
         prints = np.frombuffer(bytes.fromhex("".join(batch.column(0).to_pylist())), np.uint16).reshape(-1, BLOCKS)
         for k, chosen in enumerate(combinations(range(BLOCKS), BLOCKS - radius)):
             value = np.full(len(prints), k, np.uint64)
             for block in chosen:
                 value = mix(value ^ (prints[:, block].astype(np.uint64) << np.uint64(16)) + np.uint64(block))
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), pa.array(value.view(np.int64))],
-                                             ["first_id", "fingerprint", "key"])
+            keys = pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), pa.array(value.view(np.int64))],
+                                              ["first_id", "fingerprint", "key"])
+            yield keys if shared is None else in_bitmap(keys, shared, "key")
 
 
 def _near(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -141,8 +156,10 @@ def near_fingerprints(prints: DataFrame, radius: int = 6) -> DataFrame:
     fingerprints are cut into blocks, every two of which meet in one task.
     """
     first = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    keys = first.mapInArrow(partial(_block_keys, radius=radius), "first_id long, fingerprint string, key long")
-    shared = saved(keys.groupBy("key").count().where("count > 1"), "shared_keys")
+    columns = "first_id long, fingerprint string, key long"
+    shared = saved(first.mapInArrow(partial(_block_keys, radius=radius), columns)
+                   .groupBy("key").count().where("count > 1"), "shared_keys")
+    keys = first.mapInArrow(partial(_block_keys, radius=radius, shared=id_bitmap(shared.select("key"))), columns)
     blocks = F.ceil(F.col("count") / TILE_ROWS)
     dealt = keys.join(shared, "key").withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
     tiles = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda x: F.xxhash64(
