@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.words import mix
 
-#: Leading bits of an id's hash that choose its place; the bitmap takes 16 MB.
-FILTER_BITS = 27
+#: Leading bits of an id's hash that choose its place; the bitmap takes 4 MB. The more ids are in
+#: it, the more rows pass, so beyond some ten million it saves little.
+FILTER_BITS = 25
 
 
 def _places(ids: pa.Array) -> np.ndarray:

@@ -152,6 +152,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+    encoder(path).rest()
 
 
 def _pack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:

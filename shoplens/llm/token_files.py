@@ -78,6 +78,7 @@ def _compress(batches: Iterator[pa.RecordBatch], path: str, end_id: int, diction
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
                  pa.array([compressor.compress(_packed(x)) for x in ids], pa.binary())], ["doc_id", "n_tokens", "data"])
+    encoder(path).rest()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], dictionary: str) -> Iterator[pa.RecordBatch]:

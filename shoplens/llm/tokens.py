@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids are kept at most, and their longest length; those seen longest ago go first.
-KEPT_WORDS, KEPT_LENGTH = 600_000, 60
+KEPT_WORDS, KEPT_LENGTH = 500_000, 60
 
 #: White space in a row, or at the end, where byte-level tokenizers join characters.
 _JOINED = re.compile(r"\s\s|\s\Z")
@@ -129,6 +129,10 @@ class Encoder:
             out.append(self._encode(text))
         return out
 
+    def rest(self) -> None:
+        """Let go of the words not seen lately; called when a task ends, since its process lives on."""
+        self.older = {}
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
