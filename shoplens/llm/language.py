@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoplens.llm.learning import fold, labelled_texts
+from shoplens.llm.storage import returns_memory
 from shoplens.llm.words import LETTER, Piece, lower_latin, pieces, words
 
 GRAM_BYTES, TABLE_BITS = 4, 16
@@ -97,6 +98,7 @@ class LanguageModel:
         return out, np.bincount(row, minlength=rows)
 
 
+@returns_memory
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -146,6 +148,7 @@ def _languages(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[f
     return names, scores, sets
 
 
+@returns_memory
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, scores, sets = _languages(batch.column("text"), model)
@@ -170,6 +173,7 @@ def document_languages(documents: DataFrame) -> DataFrame:
         "doc_id long, held_out boolean, lang_pred string, score double, languages array<string>")
 
 
+@returns_memory
 def _keep(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.filter(pa.array([name != UNKNOWN for name in _languages(batch.column("text"), model)[0]], pa.bool_()))

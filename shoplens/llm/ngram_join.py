@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.filters import id_bitmap, in_bitmap, only_ids
-from shoplens.llm.storage import groups, saved
+from shoplens.llm.storage import groups, returns_memory, saved
 from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
 
 #: Each size band reaches to 5/4 of its lower end.
@@ -90,6 +90,7 @@ def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+@returns_memory
 def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Two hashes of every text's whole set, and its size."""
     for batch in batches:
@@ -103,6 +104,7 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
                                          ["doc_id", "set_a", "set_b", "n_shingles"])
 
 
+@returns_memory
 def _segments(batches: Iterator[pa.RecordBatch], n: int, percent: int, bitmap: np.ndarray | None = None
               ) -> Iterator[pa.RecordBatch]:
     """The segment keys of the texts (in ``bitmap``), some thousand texts at a time."""
@@ -132,6 +134,7 @@ def same_width(bitmaps: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width)) for b in bitmaps])
 
 
+@returns_memory
 def _signatures(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Replace each text by its sorted shingle hashes and their bitmap."""
     for batch in batches:
@@ -189,6 +192,7 @@ def compare_tile(ids: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, sets:
     return links
 
 
+@returns_memory
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for tile in groups(batches, "tile"):
         ids, sizes = tile.column("doc_id").to_numpy(), tile.column("size").to_numpy()

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import returns_memory, saved
 from shoplens.llm.tokens import encoder
 
 #: Pieces packed together by one task.
@@ -136,6 +136,7 @@ class Bins:
                 self.empty(at)
 
 
+@returns_memory
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:

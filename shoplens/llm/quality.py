@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoplens.llm.learning import adam, fold, labelled_texts, sigmoid
+from shoplens.llm.storage import returns_memory
 from shoplens.llm.words import NOT_SPACE, Piece, pieces, shingles, words
 
 PASSAGE_WORDS = 64
@@ -172,6 +173,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: BagModel | None) -> Iterato
                                          ["doc_id", "held_out", "score", "top_attention"])
 
 
+@returns_memory
 def _keep(batches: Iterator[pa.RecordBatch], model: BagModel | None, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.filter(pa.array(_scores(batch.column("text"), model)[0] >= threshold))

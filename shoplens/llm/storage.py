@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def returns_memory(step: Callable) -> Callable:
+    """For functions that turn a task's batches into others: when the task ends, freed memory goes
+    back to the machine, since the process lives on and serves later tasks."""
+    @wraps(step)
+    def run(batches: Iterator[pa.RecordBatch], *args, **kwargs) -> Iterator[pa.RecordBatch]:
+        yield from step(batches, *args, **kwargs)
+        pa.default_memory_pool().release_unused()
+        if hasattr(trim := ctypes.CDLL(None), "malloc_trim"):  # where the C library can
+            trim.malloc_trim(0)
+    return run
+
+
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Consecutive rows with equal ``key`` as one table each, from batches sorted by it."""
     held: list[pa.RecordBatch] = []

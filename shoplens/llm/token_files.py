@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.ordering import in_id_order
+from shoplens.llm.storage import returns_memory
 from shoplens.llm.tokens import encoder
 
 #: Documents that the dictionary is trained on, at most, and its size.
@@ -68,6 +69,7 @@ def _dictionary(data: bytes) -> dict:
     return {"dict_data": zstandard.ZstdCompressionDict(data)} if data else {}
 
 
+@returns_memory
 def _compress(batches: Iterator[pa.RecordBatch], path: str, end_id: int, dictionary: bytes
               ) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=3, write_content_size=True, **_dictionary(dictionary))
@@ -127,6 +129,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int
         .parquet(f"{folder}/blocks")
 
 
+@returns_memory
 def _read(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes]) -> Iterator[pa.RecordBatch]:
     readers = {k: zstandard.ZstdDecompressor(**_dictionary(v)) for k, v in dictionaries.items()}
     for batch in batches:
