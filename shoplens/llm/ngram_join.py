@@ -25,7 +25,7 @@ from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
 #: Each size band reaches to 5/4 of its lower end.
 BAND_NUMERATOR, BAND_DENOMINATOR = 5, 4
 #: Documents compared with each other in one task, and the shingles that they may hold.
-TILE_ROWS, TILE_SHINGLES = 16_384, 4_000_000
+TILE_ROWS, TILE_SHINGLES = 16_384, 2_000_000
 #: Bits of the smallest bitmaps.
 BITMAP_BITS = 1024
 
