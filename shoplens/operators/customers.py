@@ -110,7 +110,7 @@ def customer_recent_orders(t: Tables, n: int = 10) -> DataFrame:
         .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= int(n))
     )
-    return with_totals(ranked, t, selected=True).select(
+    return with_totals(ranked, t).select(
         "customer_id", "rank", "order_id", "order_date", "status", "total")
 
 

@@ -496,6 +496,14 @@ def stream_carts(spark: SparkSession, path: str) -> DataFrame:
     return run(spark, path, sink, checkpoint, file_glob="cart_events.parquet")
 
 
+def stream_cart_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the cart log into a table of what every cart is worth; returns the table."""
+    from shoplens.streaming.carts import stream_cart_totals as run
+
+    sink, checkpoint = _stream_folders(spark, "cart-totals")
+    return run(spark, _t(spark, path), path, sink, checkpoint, file_glob="cart_events.parquet")
+
+
 def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
     """Stream sale and receipt lines into live stock levels since STOCK_SINCE."""
     from shoplens.streaming.stock import stream_stock_levels as run

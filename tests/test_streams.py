@@ -20,7 +20,7 @@ from shoplens.operators import carts, stock
 from shoplens.streaming import stock as live
 from shoplens.streaming.sources import read_stream, run_available
 from shoplens.sources.tables import Tables
-from shoplens.streaming.carts import stream_carts
+from shoplens.streaming.carts import stream_cart_totals, stream_carts
 from shoplens.streaming.ingest import ingest_cart_events
 from shoplens.streaming.order_status import FORMS, apply_order_request, stream_order_status
 from shoplens.streaming.stock import stream_stock_levels
@@ -83,6 +83,42 @@ def test_stream_carts_equal_batch(spark, path, tmp_path):
     assert {(r.customer_id, r.product_id): r.quantity for r in got.collect()} == want
 
 
+def test_stream_cart_totals_equal_priced_carts(spark, path, tmp_path):
+    """Events come newest first and some twice, in two runs; a third run has nothing to do."""
+    src = str(tmp_path / "src")
+    files = _split(os.path.join(path, "cart_events.parquet"), src, 5, "seq")
+    pq.write_table(pq.read_table(files[1]), os.path.join(src, "part-100.parquet"))
+    for age, name in enumerate(sorted(os.listdir(src))):
+        os.utime(os.path.join(src, name), (1.7e9 - age, 1.7e9 - age))
+    _stage(files[:2], str(tmp_path / "later"))
+    t, sink, cp = Tables.at(spark, path), str(tmp_path / "sink"), str(tmp_path / "cp")
+    stream_cart_totals(spark, t, src, sink, cp, max_files_per_trigger=1)
+    _release(str(tmp_path / "later"), src)
+    stream_cart_totals(spark, t, src, sink, cp, max_files_per_trigger=1)
+    got = stream_cart_totals(spark, t, src, sink, cp).collect()
+    priced = carts.price_carts(carts.build_carts(t.cart_events), t).collect()
+    want = {r.customer_id: [r.cart_lines, 0, r.cart_total] for r in priced}
+    for r in priced:
+        want[r.customer_id][1] += r.quantity
+    assert {r.customer_id: [r.cart_lines, r.units, r.cart_total] for r in got} == want
+    assert len(got) == len(want)
+    assert len(os.listdir(os.path.join(sink, "events"))) <= 4  # two versions a run at most
+
+
+def test_busy_customer_over_restarts(spark, tmp_path):
+    """One customer with a third of all events, made up for the test."""
+    rows = [(i, dt.datetime(2025, 1, 1) + dt.timedelta(seconds=i), 1 if i % 3 == 0 else i % 50 + 2,
+             "logout" if i % 997 == 0 else "remove" if i % 11 == 0 else "add", i % 7, i % 4 or None)
+            for i in range(6000)]
+    events = spark.createDataFrame(rows, "seq long, ts timestamp, customer_id long, action string, product_id long, "
+                                         "quantity int")
+    src, sink, cp = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "cp")
+    for part in (1, 0, 2):
+        events.where(F.col("seq") % 3 == part).coalesce(1).write.mode("append").parquet(src)
+        got = stream_carts(spark, src, sink, cp)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in carts.build_carts(events).collect()}
+
+
 def test_stream_stock_equals_batch(spark, path, tmp_path):
     src = str(tmp_path / "src")
     for table, key in (("order_lines", "order_line_id"), ("purchase_lines", "purchase_line_id")):
