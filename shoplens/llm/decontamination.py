@@ -1,9 +1,11 @@
 """Benchmark passages inside documents.
 
-The weighted similarity of word shingles decides whether a window of a document
-repeats a benchmark item; a shingle weighs less the more items hold it. No
-window can be similar to an item without one of the item's rarest shingles, so
-these bring documents and items together, and every window is compared then.
+Every window of an item's size gets a SimHash fingerprint, as the item has one.
+The fingerprints are cut into blocks: two within ``RADIUS`` bits of each other
+nearly agree in several blocks, and only windows that do are looked at further.
+Weighted similarity of word shingles then decides; a shingle weighs less the
+more items hold it. Documents that lack all of an item's rarest shingles can't
+be similar to it and are left out before any fingerprint is made.
 """
 
 from __future__ import annotations
@@ -17,11 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
-from shoplens.llm.words import ALPHANUMERIC, Hasher, Piece, lower_latin, pieces, row_bounds, shingles, words
+from shoplens.llm.words import ALPHANUMERIC, Hasher, Piece, lower_latin, mix, pieces, row_bounds, shingles, words
 
 #: Leading bits of a shingle's hash that choose its place in a filter of 4 MB, in 64-bit words.
 FILTER_BITS = 25
 
+#: Bits of a window's fingerprint and their blocks. At 80% similarity some 40 bits differ.
+BITS, BLOCKS, RADIUS = 256, 16, 64
+#: Blocks that must nearly agree, and the bits in which these may differ. If fewer blocks did,
+#: the others alone would differ in more than ``RADIUS`` bits.
+NEAR_BLOCKS = 4
+NEAR_BITS = RADIUS // (BLOCKS - NEAR_BLOCKS + 1)
+#: Windows whose fingerprints are made at once.
+WINDOWS = 4096
+
 LEAKS = "doc_id long, item_id long, start_char long, n_chars long, similarity double"
 
 
@@ -92,8 +103,28 @@ def _suspects(batches: Iterator[pa.RecordBatch], n: int, rare: np.ndarray,
                                                  ["doc_id", "text", "known"])
 
 
+def _votes(shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each shingle's vote on every bit. Weights' square roots make the angle between two sums of
+    votes follow the weight that both share."""
+    hashes = np.stack([mix(shingle + np.uint64(k)) for k in range(BITS // 64)], axis=1)
+    signs = np.unpackbits(hashes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return signs * np.sqrt(weight).astype(np.float32)[:, None]
+
+
+def _blocks(votes: np.ndarray) -> np.ndarray:
+    """Fingerprints, one row of blocks each."""
+    return np.packbits(votes > 0, axis=1).view(np.uint16)
+
+
+def near_fingerprints(prints: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Which ``prints`` are within ``RADIUS`` bits of ``one``, found by their blocks."""
+    differ = np.bitwise_count(prints ^ one)
+    found = np.flatnonzero(np.count_nonzero(differ <= NEAR_BITS, axis=1) >= NEAR_BLOCKS)
+    return found[differ[found].sum(axis=1, dtype=np.int64) <= RADIUS]
+
+
 class Document:
-    """A document's words and its weighted shingles."""
+    """A document's words, its weighted shingles and the fingerprints of its windows."""
 
     def __init__(self, text: pa.Array, known: pa.ListScalar, n: int):
         piece = next(pieces(text))
@@ -102,25 +133,41 @@ class Document:
         shingle, items = _columns(known)
         place = np.minimum(np.searchsorted(shingle, self.value), len(shingle) - 1)
         self.weight = np.where(shingle[place] == self.value, 1.0 / items[place], 1.0)
+        self.span, self.prints = 0, np.zeros((0, BLOCKS), np.uint16)
         self.chars = np.append(0, np.cumsum((piece.text & 0xC0) != 0x80))  # first bytes of code points
 
+    def windows(self, span: int) -> np.ndarray:
+        """The fingerprint of every window of ``span`` shingles, kept until another span is asked for."""
+        if span != self.span:
+            made = []
+            for first in range(0, len(self.value) - span + 1, WINDOWS):
+                own = slice(first, first + WINDOWS + span - 1)
+                running = np.zeros((len(self.value[own]) + 1, BITS), np.float32)
+                np.cumsum(_votes(self.value[own], self.weight[own]), axis=0, out=running[1:])
+                made.append(_blocks(running[span:] - running[:-span]))
+            self.span, self.prints = span, np.concatenate(made)
+        return self.prints
+
     def places(self, profile: pa.ListScalar, threshold: float) -> list[tuple[int, int, float]]:
         """(first character, characters, similarity) of each place that matches an item: the best
         of overlapping windows. A document shorter than the item is one window."""
         own, count, items = _columns(profile)
         total = float((count / items).sum())
         span = min(int(count.sum()), len(self.value))
+        near = near_fingerprints(self.windows(span), _blocks(_votes(own, count**2 / items).sum(axis=0)[None]))
+        if not len(near):
+            return []
         at = np.minimum(np.searchsorted(own, self.value), len(own) - 1)
         shared = own[at] == self.value
 
-        def windows(weight: np.ndarray) -> np.ndarray:
+        def sums(weight: np.ndarray) -> np.ndarray:
             running = np.append(0.0, np.cumsum(weight))
-            return running[span:] - running[:-span]
+            return running[near + span] - running[near]
 
-        most = np.minimum(windows(self.weight * shared), total)  # repeated shingles may count too often
-        possible = most >= threshold * (windows(self.weight) + total - most) - 1e-6 * total
+        most = np.minimum(sums(self.weight * shared), total)  # repeated shingles may count too often
+        possible = most >= threshold * (sums(self.weight) + total - most) - 1e-6 * total
         best: list[tuple[int, float]] = []
-        for start in np.flatnonzero(possible).tolist():
+        for start in near[possible].tolist():
             window = slice(start, start + span)
             _, first, times = np.unique(self.value[window], return_index=True, return_counts=True)
             weight, item = self.weight[window][first], at[window][first]
@@ -170,7 +217,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 5, thre
     held = saved(items.mapInArrow(partial(_item_shingles, n=n), "item long, shingle long, count long"), "item_shingles")
     known = saved(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("items")), "known_shingles")
     profiles = saved(held.join(known, "shingle").groupBy("item").agg(
-        F.collect_list(F.struct("shingle", "count", "items")).alias("profile")).join(
+        F.collect_list(F.struct("shingle", "count", "items")).alias("profile"), F.sum("count").alias("size")).join(
         items.select("item", "item_id"), "item"), "profiles")
     rare = saved(profiles.select("item", "profile").mapInArrow(
         partial(_rarest, threshold=threshold), "shingle long, item long"), "rare_shingles")
@@ -184,7 +231,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 5, thre
         F.collect_list(F.struct("shingle", "items")).alias("weights"))
     texts = suspects.select("doc", "doc_id", "text").join(weights, "doc")
     return (texts.unionByName(pairs.join(profiles, "item"), allowMissingColumns=True)
-            .repartition("doc").sortWithinPartitions("doc", F.col("item").asc_nulls_first())
+            .repartition("doc").sortWithinPartitions("doc", F.col("size").asc_nulls_first(), "item")
             .select("doc_id", "text", "weights", "item_id", "profile")
             .mapInArrow(partial(_compare, n=n, threshold=threshold), LEAKS))
 

@@ -9,6 +9,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -205,6 +206,49 @@ def test_leaks_of_items_with_other_last_words(spark):
     assert {(r.doc_id, r.item_id): r.similarity for r in got} == pytest.approx(expected)
 
 
+def test_blocks_find_all_fingerprints_within_the_radius():
+    """Fingerprints at every distance from 0 to 256 bits, some with all changes in few blocks."""
+    rng = np.random.default_rng(5)
+    one = rng.integers(0, 2, 256, np.uint8)
+    changed = [one ^ np.isin(np.arange(256), order[:k]) for k in range(257) for order in (
+        rng.permutation(256), np.arange(256), 16 * (np.arange(256) % 16) + np.arange(256) // 16)]
+    found = decontamination.near_fingerprints(*(np.packbits(np.atleast_2d(x), axis=1).view(np.uint16)
+                                                for x in (changed, one)))
+    assert found.tolist() == [k for k, x in enumerate(changed) if (x != one).sum() <= decontamination.RADIUS]
+
+
+def test_leaks_equal_comparing_every_window(spark):
+    """Items with scattered edits, repeated words and a shared template, at similarities around 80%."""
+    rnd = random.Random(8)
+    items = {i: words_of(900 + i % 7, 12) + words_of(i, rnd.randint(3, 50)) for i in range(40)}
+    items[40] = ["again", "and"] * 12
+    docs = {}
+    for i, item in items.items():
+        text = [f"{w}{rnd.random() < rnd.choice([0, 0.02, 0.04])}" for w in item]
+        docs[i] = words_of(2000 + i, rnd.randint(0, 30)) + [w.removesuffix("False") for w in text] + words_of(3000 + i, 9)
+
+    def runs(words):
+        return [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+
+    holders = Counter(run for item in items.values() for run in set(runs(item)))
+    want = {}
+    for i, doc in docs.items():
+        for j, item in items.items():
+            own, span = Counter(runs(item)), len(runs(item))
+            for k in range(max(1, len(runs(doc)) - span + 1)):
+                window = Counter(runs(doc)[k:k + span])
+                both, either = (sum(n / max(1, holders[run]) for run, n in x.items())
+                                for x in (own & window, own | window))
+                if both / either >= 0.8:
+                    want[i, j] = max(want.get((i, j), 0), both / either)
+    got = {}
+    for r in decontamination.benchmark_leaks(
+            spark.createDataFrame([(i, " ".join(x)) for i, x in docs.items()], "doc_id long, text string"),
+            spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id long, text string")).collect():
+        got[r.doc_id, r.item_id] = max(got.get((r.doc_id, r.item_id), 0), r.similarity)
+    assert got == pytest.approx(want) and 20 < len(want)
+
+
 def test_leaks_in_documents_shorter_than_the_item(spark):
     item = words_of(30, 59)
     docs = [(1, " ".join(item[:-2])), (2, " ".join(item[5:])), (3, " ".join(item[:30])), (4, " ".join(item[:3]))]
