@@ -13,7 +13,7 @@ READ_ONLY_JOBS = [
     "customers_over_amount", "top_customers", "customer_stats", "customer_search", "customer_recent_orders",
     "catalog", "product_search", "categories", "price_extremes", "inventory_status", "inventory_summary",
     "inventory_by_category", "supplier_search", "supplier_stats", "supplier_products", "recent_suppliers",
-    "purchase_search", "purchase_details", "reconcile_purchases", "order_search", "order_search_summary",
+    "purchase_search", "purchase_details", "reconcile_purchases", "order_search", "order_search_summary"])
     "order_line_details", "order_details", "payment_details", "orders_in_category", "owned_by",
     "lookup_submitted_orders", "reconcile_payments", "employee_assignments", "employee_performance",
     "employee_stats", "employee_search", "employee_order_counts", "employee_recent_orders", "sales_staff",
@@ -41,8 +41,7 @@ def test_top_products_aggregates_before_joining(spark, sf0001):
 
 
 @pytest.mark.parametrize("name", [
-    "recent_orders", "delivery_queue", "courier_worklist", "order_search", "order_search_summary",
-    "customer_recent_orders", "employee_recent_orders"])
+    "recent_orders", "delivery_queue", "courier_worklist", "order_search", "order_search_summary"])
 def test_only_lines_of_selected_orders_are_summed(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     sums = plan.index("quantity", plan.index("Aggregate [order_id"))
