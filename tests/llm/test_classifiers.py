@@ -91,3 +91,27 @@ def test_clauses_tell_negated_and_aimed_insults_apart():
     negated = t.match_clause([t.TARGET, t.NEGATION, t.INSULT], [1, 1, 3])
     late = t.match_clause([t.NEGATION, t.OTHER, t.OTHER, t.OTHER, t.INSULT, t.TARGET], [1, 1, 1, 1, 3, 1])
     assert aimed.argmax() == late.argmax() == 4 and negated.argmax() == 6 and aimed.max() == 3
+
+
+def test_composed_grammar_equals_reading_clauses_by_hand():
+    t, rnd = toxicity, random.Random(4)
+    for _ in range(500):
+        clause = rnd.choices(range(6), [4, 2, 2, 1, 1, 1], k=rnd.randint(0, 9))
+        weights = [rnd.uniform(1, 5) for _ in clause]
+        want = [0.0] * t.PATTERNS
+        for i, (symbol, weight) in enumerate(zip(clause, weights)):
+            if symbol in (t.INSULT, t.THREAT):
+                negated = t.NEGATION in clause[max(0, i - t.NEGATION_REACH + 1):i]
+                pattern = (8 * (symbol == t.THREAT) + 4 * (t.TARGET in clause) + 2 * negated + (t.REPORT in clause))
+                want[pattern] = max(want[pattern], weight)
+        assert t.match_clause(clause, weights).tolist() == want
+
+
+def test_threats_are_learned_by_the_people_after_them(spark):
+    """Both words are made up: one is said to people, the other about things."""
+    rows = [(i, text_of(i) + (" vexoid. You ka. Zorbit you!" if i % 3 == 0 else " you."), "aa") for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int")
+    grammar = toxicity.learn_grammar(table(spark, rows), labels)
+    symbol = dict(zip(grammar.stems.tolist(), grammar.symbols.tolist()))
+    whole = {w: symbol[int(toxicity._hashes(w)[0]) + 1] for w in ("vexoid", "zorbit")}
+    assert whole == {"vexoid": toxicity.INSULT, "zorbit": toxicity.THREAT}
