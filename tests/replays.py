@@ -27,7 +27,7 @@ def restock(products, lines):
             p["stock_quantity"] += line["quantity"]
 
 
-def order_desk(path):
+def order_desk(path, names=ORDER_FORMS, position=lambda r: r["seq"]):
     t = {name: by(table(path, name), key) for name, key in (
         ("sales_orders", "order_id"), ("order_lines", "order_line_id"), ("payments", "payment_id"),
         ("deliveries", "order_id"), ("products", "product_id"), ("customers", "customer_id"),
@@ -150,7 +150,7 @@ def order_desk(path):
         return None
 
     outcomes = {}
-    for r in forms(path, *ORDER_FORMS):
+    for r in sorted(forms(path, *names), key=position):
         oid = pint(r["body"].get("order_id"))
         if r["form"] in ("update_payment", "delete_payment"):
             oid = payments.get(pint(r["body"].get("payment_id")), {}).get("order_id")

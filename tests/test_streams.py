@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -22,9 +23,10 @@ from shoplens.streaming.sources import read_stream, run_available
 from shoplens.sources.tables import Tables
 from shoplens.streaming.carts import stream_cart_totals, stream_carts
 from shoplens.streaming.ingest import ingest_cart_events
-from shoplens.streaming.order_status import FORMS, apply_order_request, stream_order_status
+from shoplens.streaming.order_status import FORMS, stream_order_status
 from shoplens.streaming.stock import stream_stock_levels
 from tests import models
+from tests.replays import order_desk
 
 
 def _split(src: str, dest: str, parts: int, sort_by: str) -> list[str]:
@@ -167,27 +169,14 @@ def test_stream_stock_levels_single_folder(spark, data_root, tmp_path):
 
 
 def _order_model(path):
-    orders = models.by(models.table(path, "sales_orders"), "order_id")
-    deliveries = models.by(models.table(path, "deliveries"), "order_id")
-    state = {}
-    reqs = [r for r in models.forms(path, *FORMS)]
-    for r in sorted(reqs, key=lambda r: (r["ts"], r["seq"])):
-        oid = models.pint(r["body"].get("order_id"))
-        if oid not in orders:
-            continue
-        if oid not in state:
-            o, d = orders[oid], deliveries.get(oid)
-            state[oid] = {"status": o["status"], "employee": o["employee_id"],
-                          "courier": d["employee_id"] if d else None, "has_delivery": d is not None,
-                          "owner": o["customer_id"], "accepted": 0}
-        req = {"form": r["form"], "actor_id": r["actor_id"], "actor_role": r["actor_role"],
-               "target": models.text(r, "status"), "delivery_status": models.text(r, "delivery_status"),
-               "scheduled_date": models.text(r, "scheduled_date"), "delivery_date": models.text(r, "delivery_date"),
-               "as_of": pd.Timestamp(r["ts"]).tz_convert("UTC").date() if pd.Timestamp(r["ts"]).tzinfo
-               else pd.Timestamp(r["ts"]).date()}
-        if apply_order_request(state[oid], req):
-            state[oid]["accepted"] += 1
-    return {k: (s["status"], s["employee"], s["courier"], s["accepted"]) for k, s in state.items()}
+    """State of every order that a request names, by the replay that the batch histories are tested with."""
+    outcomes, t = order_desk(path, FORMS, lambda r: (r["ts"], r["seq"]))
+    accepted = Counter()
+    for _, order_id, done, *_ in outcomes.values():
+        if order_id is not None:
+            accepted[order_id] += done
+    return {k: (t["sales_orders"][k]["status"], t["sales_orders"][k]["employee_id"],
+                t["deliveries"].get(k, {}).get("employee_id"), n) for k, n in accepted.items()}
 
 
 def test_stream_order_status_equals_ordered_replay(spark, path, tmp_path):
