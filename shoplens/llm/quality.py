@@ -1,8 +1,9 @@
 """Document quality by attention over passages.
 
 A document is a bag of passages, of which only the bag has a label. Every
-passage is described by how its words, signs and repeats look; gated attention
-learns which passages matter, and the attention-weighted description is scored.
+passage is described by its words, each of which stands for a fixed random direction,
+and by how its words, signs and repeats look; gated attention learns which passages
+matter, and the attention-weighted description is scored.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from shoplens.llm.storage import returns_memory
 from shoplens.llm.words import NOT_SPACE, Piece, pieces, shingles, words
 
 PASSAGE_WORDS = 64
-FEATURES = 12
+#: Dimensions of a word's direction, a multiple of 8, and of a passage's description.
+WORD_UNITS = 16
+FEATURES = 12 + WORD_UNITS
 ATTENTION_UNITS = 16
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 8000
@@ -67,10 +70,12 @@ def passages(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
         known[at] = True
         length = (found.end - found.start).astype(float)
         space = ~NOT_SPACE
-        out = np.concatenate([out, np.stack([
+        signs = np.unpackbits(found.value.view(np.uint8).reshape(-1, 8)[:, :WORD_UNITS // 8], axis=1)
+        words_mean = np.add.reduceat(signs, opens, axis=0, dtype=np.int32) / n[:, None] - 0.5
+        out = np.concatenate([out, np.column_stack([
             share(_UPPER), share(_DIGIT), share(_SENTENCE), share(_SIGN), share(_WIDE), share(space),
             mean(again), mean(repeat & known), mean(length) / 10, np.sqrt(mean(length ** 2)) / 10,
-            mean(length <= 3), np.log1p(n) / 5], axis=1)])
+            mean(length <= 3), np.log1p(n) / 5, words_mean])])
         out_rows = np.concatenate([out_rows, found.row[opens]])
     order = np.argsort(out_rows, kind="stable")
     return out_rows[order], out[order]

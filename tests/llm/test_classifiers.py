@@ -50,6 +50,16 @@ def test_scores_on_held_out_documents(spark, operator, label, threshold):
     assert {r.score for r in none} == {0.5}
 
 
+def test_quality_by_words_alone(spark):
+    """Good and bad texts that differ in no more than one frequent word of the same look."""
+    marked = {i: i % 2 for i in range(300)}
+    rows = [(i, " ".join(w if k % 4 else ("milo" if y else "nemi") for k, w in enumerate(text_of(i).split())), "aa")
+            for i, y in marked.items()]
+    got = quality.quality_scores(table(spark, rows), spark.createDataFrame([*marked.items()], "doc_id long, quality int"))
+    out = [r for r in got.collect() if r.held_out]
+    assert sum((r.score > 0.5) == marked[r.doc_id] for r in out) >= 0.95 * len(out) > 20
+
+
 def test_languages_on_held_out_documents(spark):
     rows = [(i, text_of(i, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]
     mixed = text_of(1, "aa", 200) + " " + text_of(2, "cc", 100)
