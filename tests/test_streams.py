@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import carts, stock
+from shoplens.plans import jobs
 from shoplens.streaming import stock as live
 from shoplens.streaming.sources import read_stream, run_available
 from shoplens.sources.tables import Tables
@@ -199,3 +200,20 @@ def test_batch_carts_ignore_row_order_and_copies(spark, data_root):
     a = {tuple(r) for r in carts.build_carts(events).collect()}
     b = {tuple(r) for r in carts.build_carts(shuffled).collect()}
     assert a == b
+
+
+@pytest.fixture(scope="module")
+def stored_as_folders(data_root, tmp_path_factory):
+    """The smallest tables, each as a folder of several files, as Spark writes them."""
+    small, out = os.path.join(data_root, "sf0.001"), str(tmp_path_factory.mktemp("folders"))
+    for name in os.listdir(small):
+        if name.endswith(".parquet"):
+            table = pq.read_table(os.path.join(small, name))
+            _split(os.path.join(small, name), os.path.join(out, name), 3, table.column_names[0])
+    return small, out
+
+
+@pytest.mark.parametrize("job", ["ingest_cart_events"])
+def test_streams_read_tables_stored_as_folders(spark, stored_as_folders, job):
+    single, folders = (Counter(map(tuple, getattr(jobs, job)(spark, path).collect())) for path in stored_as_folders)
+    assert single and folders == single
