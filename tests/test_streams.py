@@ -213,7 +213,9 @@ def stored_as_folders(data_root, tmp_path_factory):
     return small, out
 
 
-@pytest.mark.parametrize("job", ["ingest_cart_events", "stream_cart_totals", "stream_carts", "stream_order_status"])
+@pytest.mark.parametrize("job", [
+    "ingest_cart_events", "stream_cart_totals", "stream_carts", "stream_order_status", "stream_stock_levels",
+])
 def test_streams_read_tables_stored_as_folders(spark, stored_as_folders, job):
     single, folders = (Counter(map(tuple, getattr(jobs, job)(spark, path).collect())) for path in stored_as_folders)
     assert single and folders == single
