@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, one stage after the other.
 
-Every stage takes (spark, docs, sf_dir) and works on what its predecessor kept.
+Every stage takes (spark, docs, sf_dir) and works on what its predecessor kept. All but the
+last write the documents they keep, with their texts in small batches on the way through Python.
 """
 
 from __future__ import annotations
@@ -14,27 +15,29 @@ from shoplens.llm.language import documents_in_known_languages
 from shoplens.llm.ngram_join import one_of_each_group
 from shoplens.llm.packing import packed_sequences
 from shoplens.llm.quality import good_documents
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import in_small_batches, saved
+
+_written = in_small_batches(saved)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _written(good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), "good")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    return documents_in_known_languages(docs)
+    return _written(documents_in_known_languages(docs), "in_known_languages")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return one_of_each_group(docs)
+    return _written(one_of_each_group(docs), "without_copies")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _written(without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "without_leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +55,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, each written before the next one reads it."""
+    """Apply all stages to the documents table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir), "stage")
-    return STAGES[-1][1](spark, docs, sf_dir)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, sf_dir)
+    return docs

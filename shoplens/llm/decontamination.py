@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import in_small_batches, returns_memory, saved
 from shoplens.llm.words import ALPHANUMERIC, Hasher, Piece, lower_latin, mix, pieces, row_bounds, shingles, words
 
 #: Leading bits of a shingle's hash that choose its place in a filter of 4 MB, in 64-bit words.
@@ -87,6 +87,7 @@ def _passes(bitmap: np.ndarray, value: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+@returns_memory
 def _suspects(batches: Iterator[pa.RecordBatch], n: int, rare: np.ndarray,
               known: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The documents that may hold a rare shingle, with all their shingles that items may hold."""
@@ -187,6 +188,7 @@ class Document:
         return out
 
 
+@returns_memory
 def _compare(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
     """Each document is followed by the items to compare it with."""
     document, doc_id = None, None
@@ -236,6 +238,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 5, thre
             .mapInArrow(partial(_compare, n=n, threshold=threshold), LEAKS))
 
 
+@in_small_batches
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, in which ``benchmark_leaks`` finds nothing."""
     leaks = saved(benchmark_leaks(documents, benchmark).select("doc_id").distinct(), "leaks")

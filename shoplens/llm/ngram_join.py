@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.partitions import dealt
 from shoplens.llm.components import connected_components
 from shoplens.llm.filters import id_bitmap, in_bitmap, only_ids
-from shoplens.llm.storage import groups, returns_memory, saved
+from shoplens.llm.storage import groups, in_small_batches, returns_memory, saved
 from shoplens.llm.words import mix, pieces, row_bounds, shingles, words
 
 #: Each size band reaches to 5/4 of its lower end.
@@ -70,6 +71,10 @@ def _bands(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
     return tuple(out)
 
 
+def _segments_per_shingle(percent: int) -> float:
+    return sum(count for _, count, _ in _bands(1000, percent)) / 1000
+
+
 def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the segments that a similar set would share at least one of.
 
@@ -276,6 +281,7 @@ def _tiles(places: DataFrame) -> DataFrame:
         "doc_id").agg(F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles"))
 
 
+@in_small_batches
 def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by n-gram sets with ``100 * overlap >= percent * union``.
 
@@ -294,6 +300,8 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     # one text of each distinct set is enough
     one_each = partial(_segments, n=n, percent=percent, bitmap=id_bitmap(first.select("doc_id")))
     keys = texts.select("doc_id", "text").mapInArrow(one_each, "segment long, doc_id long")
+    shingles_in_all = first.agg(F.sum("n_shingles")).first()[0] or 0
+    keys = dealt(keys, int(shingles_in_all * _segments_per_shingle(percent)) // 2, "segment")  # keys are short rows
     least = F.min("doc_id").over(Window.partitionBy("segment"))
     near = keys.withColumn("least", least).where("doc_id > least").select("doc_id", "least")
     candidates = connected_components(near).withColumnRenamed("node", "doc_id")

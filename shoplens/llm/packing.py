@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import returns_memory, saved
+from shoplens.llm.storage import in_small_batches, returns_memory, saved
 from shoplens.llm.tokens import encoder
 
 #: Pieces packed together by one task.
@@ -174,6 +174,7 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Recor
         "offset", pa.array(offset)).combine_chunks().to_batches()
 
 
+@in_small_batches
 def packed_sequences(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Place every document's tokens in as few sequences of ``capacity`` tokens as it can.
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from shoplens.session import new_folder
 
+#: Bytes of rows that a task and its Python process pass each other at once, where rows are texts.
+BATCH_BYTES = 2 << 20
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back, which ends its lineage."""
@@ -32,6 +35,23 @@ def returns_memory(step: Callable) -> Callable:
     return run
 
 
+def in_small_batches(job: Callable) -> Callable:
+    """For jobs on a table of texts: what they run hands texts to Python ``BATCH_BYTES`` at a time.
+
+    Spark's default of 64 MB is held several times over, by the task and by its Python process.
+    """
+    @wraps(job)
+    def run(documents: DataFrame, *args, **kwargs) -> DataFrame:
+        conf, name = documents.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+        before = conf.get(name)
+        conf.set(name, str(BATCH_BYTES))
+        try:
+            return job(documents, *args, **kwargs)
+        finally:
+            conf.set(name, before)
+    return run
+
+
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Consecutive rows with equal ``key`` as one table each, from batches sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shoplens.functions import partitions
 from shoplens.llm import components, decontamination, filters, fingerprints, ngram_join
 
 SCHEMA = "doc_id long, text string, lang string, tile string, segments int"
@@ -63,6 +64,27 @@ def test_ngram_groups_equal_brute_force(spark, monkeypatch, n, percent, tile_row
     assert got == brute_groups(texts, n, percent)
 
 
+def test_more_texts_get_more_tasks_and_no_larger_batches(spark, monkeypatch):
+    """Neither the sorted segments of a task nor the texts handed to Python grow with the table."""
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat(concat('w', id, ' '), 500) || id % 1500 text").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, sizes, tasks = spark.conf.get(setting), [], []
+
+    def edges(near, real=ngram_join.connected_components):
+        sizes.append(docs.mapInArrow(
+            lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches),
+            "size long").agg({"size": "max"}).first()[0])
+        tasks.append(near._jdf.queryExecution().executedPlan().toString())
+        return real(near)
+
+    monkeypatch.setattr(ngram_join, "connected_components", edges)
+    monkeypatch.setattr(partitions, "TASK_ROWS", 50)
+    assert ngram_join.ngram_groups(docs).count() == 3000
+    assert max(sizes) < 3 << 20
+    assert max(map(int, re.findall(r"hashpartitioning\(segment.*, (\d+)\)", tasks[0]))) >= 20
+    assert spark.conf.get(setting) == before
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(words_of(3, 30))
     rows = [(5, text), (3, text), (3, text), (9, None), (None, "a b"), (7, text + " more"), (8, "other words")]
