@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, one stage after the other.
 
-Every stage takes (spark, docs, sf_dir) and works on what its predecessor kept. All but the
-last write the documents they keep, with their texts in small batches on the way through Python.
+Every stage takes (spark, docs, sf_dir) and works on what its predecessor kept. The first two
+judge texts in Python and write the documents they keep, compressed. The next two write only
+the ids of what they drop, so that disk doesn't fill with copies of the same texts.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from shoplens.llm.packing import packed_sequences
 from shoplens.llm.quality import good_documents
 from shoplens.llm.storage import in_small_batches, saved
 
-_written = in_small_batches(saved)
+_written = in_small_batches(partial(saved, compression="zstd"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _written(one_of_each_group(docs), "without_copies")
+    return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _written(without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "without_leaks")
+    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -326,5 +326,6 @@ def one_of_each_group(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                      "repeated")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*kept.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    # written, since rows with one id can differ and every reader must get the same one
+    once = saved(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "once")
+    return kept.join(repeated, "doc_id", "left_anti").select(*kept.columns).unionByName(once)
