@@ -18,7 +18,8 @@ from shoplens.llm.tokens import Encoder
 from shoplens.session import new_folder
 
 TEXTS = [None, "", " ", "a", " a  b \n c\x1fd", "x\n y", "x \ny", "it's <|endoftext|> Ünï code İ", "a　b́ c",
-         "Plain words, twice. Plain words, twice.", "\x01 mark \x01", "long " * 3000, "line\nline\nline", "tab\tend\n"]
+         "Plain words, twice. Plain words, twice.", "\x01 mark \x01", "long " * 3000, "line\nline\nline", "tab\tend\n",
+         "İzmir, été.\n\n\nWe'll  go\xa0 on!!&& 3.5%x\r\n (÷×. ", "  two\n \n"]
 
 
 def path_of(name):
@@ -37,6 +38,15 @@ def test_encoder_equals_whole_texts(name):
         assert [x + b"\x02\0\0\0" for x in encoder.encode([t or "" for t in TEXTS])] == [plain_ids(name, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_are_not_encoded_again(name):
+    encoder = Encoder(path_of(name))
+    encoder.encode(["Some words,\nand signs. and, words"])
+    encoder._learn = None  # fails when called
+    text = "Some signs,\nand words. and signs, words."
+    assert encoder.encode([text])[0] + b"\x02\0\0\0" == plain_ids(name, text)
+
+
 def test_token_files_round_trip(spark):
     rows = [(3 * i - 5, t, "x") for i, t in enumerate(TEXTS)]
     folder = new_folder(spark, "test-tokens")
